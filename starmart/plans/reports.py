@@ -106,3 +106,25 @@ def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.calendar_coverage(*_t(spark, source_dir, "order_details", "orders"))
+
+
+def employee_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each employee's reporting chain resolved to its top manager, with depth and status."""
+    from starmart.operators.hierarchy import resolve_chains
+
+    return resolve_chains(read_source(spark, source_dir, "employees"))
+
+
+def revenue_by_manager_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Own revenue, and revenue and size of the whole team beneath each employee."""
+    from pyspark.sql import functions as F
+
+    from starmart.operators.hierarchy import team_rollup
+
+    employees, lines, orders = _t(spark, source_dir, "employees", "order_details", "orders")
+    own = (
+        R.orders_with_lines(lines, orders.where(F.col("employee_id").isNotNull()), "employee_id")
+        .groupBy("employee_id")
+        .agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("own_revenue"))
+    )
+    return team_rollup(employees, own)
