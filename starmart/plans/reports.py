@@ -128,3 +128,29 @@ def revenue_by_manager_rollup(spark: SparkSession, source_dir: str) -> DataFrame
         .agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("own_revenue"))
     )
     return team_rollup(employees, own)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starmart.operators.estimates import approx_distinct_customers_by_month as run
+
+    return run(read_source(spark, source_dir, "orders"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starmart.operators.estimates import approx_order_value_quantiles as run
+
+    return run(*_t(spark, source_dir, "order_details", "orders"))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starmart.operators.estimates import approx_top_products as run
+
+    return run(*_t(spark, source_dir, "order_details", "orders"))
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue forecast for the next three months per product category."""
+    from starmart.operators.estimates import forecast_monthly_revenue, monthly_category_revenue
+
+    history = monthly_category_revenue(*_t(spark, source_dir, "order_details", "orders", "products", "categories"))
+    return forecast_monthly_revenue(history, horizon=3)
