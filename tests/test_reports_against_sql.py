@@ -2,25 +2,34 @@
 
 import pytest
 
-from starmart.plans import checks, mart, reports
+from starmart.plans import checks, mart, refresh, reports, stage
 from starmart.plans.sql import available, reference_sql
 from tests.oracle import compare_with_sql
 
 
 def _job(name):
-    for mod in (mart, reports, checks):
+    special = {
+        "validate_mart": refresh.validate_mart_report,
+        "full_refresh": refresh.full_refresh_report,
+        "repair_double_load": refresh.repair_double_load_report,
+    }
+    if name in special:
+        return special[name]
+    for mod in (mart, reports, checks, stage, refresh):
         fn = getattr(mod, name, None)
         if fn is not None:
             return fn
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", [n for n in available() if n not in ("load_staged_records",)])
+@pytest.mark.parametrize("name", available())
 def test_job_matches_reference_sql(spark, sf001, name):
     compare_with_sql(_job(name)(spark, sf001), sf001, reference_sql(name))
 
 
 @pytest.mark.parametrize("name", ["revenue_by_year_category", "reconcile_revenue", "fact_repair_diff",
-                                  "foreign_key_audit", "customer_key_near_matches", "dim_date_from_data"])
+                                  "foreign_key_audit", "customer_key_near_matches", "dim_date_from_data",
+                                  "employee_hierarchy", "revenue_by_manager_rollup", "column_profile",
+                                  "repair_double_load"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     compare_with_sql(_job(name)(spark, odd), odd, reference_sql(name))
