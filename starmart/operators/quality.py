@@ -46,17 +46,20 @@ def orphan_products(order_details: DataFrame, orders: DataFrame, dim_products: D
 def reconcile_revenue(order_details: DataFrame, orders: DataFrame) -> DataFrame:
     """Exact revenue of the staged lines and of the fact, rounded to cents.
 
-    Lines are summed exactly per order once; the staging total adds those
-    per-order sums, and the fact total adds them once per order row, which is
-    the sum over fact rows without materialising the fact.  Both branches
-    share one shuffle of the lines.
+    Lines are summed exactly per order and joined to each order's row count;
+    the staging total adds the per-order sums, the fact total adds them once
+    per order row, which is the sum over fact rows without materialising the
+    fact.  Both totals come from one aggregation, so the lines are read and
+    shuffled once.  Per-order sums are held as decimal(30,8) and row counts
+    as decimal(5,0), so their product stays exact at scale 8.
     """
     per_order = order_details.groupBy("order_id").agg(F.sum(exact_line_revenue()).alias("s"))
-    staging = per_order.agg(exact_total(F.col("s")).alias("staging_sales_total"))
-    fact = per_order.join(orders.select("order_id"), "order_id", "inner").agg(
-        exact_total(F.col("s")).alias("fact_sales_total")
+    joined = per_order.join(_order_copies(orders), "order_id", "left")
+    fact_part = F.col("s").cast("decimal(30,8)") * F.col("copies").cast("decimal(5,0)")
+    return joined.agg(
+        exact_total(F.col("s")).alias("staging_sales_total"),
+        exact_total(fact_part).alias("fact_sales_total"),
     )
-    return staging.crossJoin(fact)
 
 
 def reconcile_revenue_from_fact(order_details: DataFrame, fact: DataFrame) -> DataFrame:
@@ -108,17 +111,47 @@ def reconcile_by_order(order_details: DataFrame, orders: DataFrame) -> DataFrame
     )
 
 
+def _key_counts(child: DataFrame, columns: list[str]) -> dict[str, DataFrame]:
+    """Rows per value of each column, from one aggregation over the child.
+
+    With several columns the child is grouped once by grouping sets (one set
+    per column) and each column's counts are read from that shared result, so
+    a child built by a join (the fact) is joined once, not once per column.
+    """
+    if len(columns) == 1:
+        c = columns[0]
+        return {c: child.groupBy(F.col(c).alias("k")).agg(F.count(F.lit(1)).alias("n"))}
+    from starmart.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(child.sparkSession)
+    # The optimizer would otherwise push each column's filter into its own copy
+    # of the aggregation; the checkpoint (one row per key value) is shared.
+    grouped = child.groupingSets([[c] for c in columns], *columns).agg(
+        F.count(F.lit(1)).alias("n"), *[F.grouping(c).alias(f"__g_{i}") for i, c in enumerate(columns)]
+    ).checkpoint()
+    return {
+        c: grouped.where(F.col(f"__g_{i}") == 0).select(F.col(c).alias("k"), "n") for i, c in enumerate(columns)
+    }
+
+
 def foreign_key_audit(tables: dict[str, DataFrame], edges: list[Edge]) -> DataFrame:
     """Orphan rows and distinct orphan keys per foreign key.
 
-    Each child column is first counted per key value (partial aggregation),
-    then anti-joined to the parent's keys, so the join sees one row per value.
+    Each child column is first counted per key value (one pass per child
+    table, partial aggregation map-side), then anti-joined to the parent's
+    keys, so the join sees one row per value.
     """
+    by_child: dict[str, list[str]] = {}
+    for e in edges:
+        by_child.setdefault(e.child_table, []).append(e.child_column)
+    counts = {}
+    for child, cols in by_child.items():
+        for c, df in _key_counts(tables[child], list(dict.fromkeys(cols))).items():
+            counts[(child, c)] = df
     results = []
     for e in edges:
-        counts = tables[e.child_table].groupBy(F.col(e.child_column).alias("k")).agg(F.count(F.lit(1)).alias("n"))
         parents = tables[e.parent_table].select(F.col(e.parent_column).alias("pk"))
-        orphans = counts.join(parents, F.col("k") == F.col("pk"), "left_anti")
+        orphans = counts[(e.child_table, e.child_column)].join(parents, F.col("k") == F.col("pk"), "left_anti")
         results.append(
             orphans.agg(
                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),

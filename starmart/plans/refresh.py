@@ -24,7 +24,7 @@ from starmart.operators import stage_records as SR
 from starmart.schemas import TABLES
 from starmart.session import ensure_checkpoint_dir, run_dir
 from starmart.sources.jdbc import JdbcSource, extract_tables
-from starmart.sources.stage import conform_to_schema, read_staged_csv, stage_tables
+from starmart.sources.stage import conform_to_schema, read_staged_csv, spread, stage_tables
 from starmart.sources.tables import read_source, read_staged_records
 from starmart.sources.warehouse import Warehouse
 
@@ -62,7 +62,8 @@ def extract_and_stage(spark: SparkSession, source, stage_dir: str) -> DataFrame:
 
 
 def load_table_from_stage(spark: SparkSession, wh: Warehouse, stage_dir: str, table: str) -> None:
-    wh.truncate_and_load(conform_to_schema(read_staged_csv(spark, f"{stage_dir}/{table}", table), table), table)
+    raw = spread(read_staged_csv(spark, f"{stage_dir}/{table}", table))
+    wh.truncate_and_load(conform_to_schema(raw, table), table)
 
 
 def build_star_schema_into(spark: SparkSession, wh: Warehouse, staging: dict[str, DataFrame],

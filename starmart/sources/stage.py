@@ -86,17 +86,35 @@ def read_staged_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 def conform_to_schema(df: DataFrame, table: str) -> DataFrame:
     """Convert text columns to the declared types; a bad or over-long value fails the job.
 
-    Each check is part of its column's expression, so it cannot be pruned
-    away while the column is written.
+    Values are converted once; the check then only compares the input with
+    its converted value, and it is part of the column's own expression, so it
+    cannot be pruned away while the column is written.
     """
+    fields = spark_schema(table).fields
+    text = df.select(*[F.nullif(F.col(n), F.lit("")).alias(n) for n, _, _ in DECLARED_COLUMNS[table]])
+    converted = text.select(
+        *[F.col(n).alias(f"t_{n}") for n, _, _ in DECLARED_COLUMNS[table]],
+        *[convert(F.col(n), kind).alias(f"c_{n}") for n, kind, _ in DECLARED_COLUMNS[table]],
+    )
     out = []
-    for f, (name, kind, limit) in zip(spark_schema(table).fields, DECLARED_COLUMNS[table]):
-        value = F.nullif(F.col(name), F.lit(""))
-        code = failure_code(value, kind, limit)
+    for f, (name, kind, limit) in zip(fields, DECLARED_COLUMNS[table]):
+        value, typed = F.col(f"t_{name}"), F.col(f"c_{name}")
+        code = failure_code(value, kind, limit, converted=typed)
         message = F.concat(
             F.lit(f"cannot load {table}.{name}: "),
             F.when(code == 2, F.lit(f"longer than {limit} characters: ")).otherwise(F.lit("not a valid value: ")),
             F.substring(value, 1, 80),
         )
-        out.append(F.when(code != 0, F.raise_error(message)).otherwise(convert(value, kind)).cast(f.dataType).alias(name))
-    return df.select(*out)
+        out.append(F.when(code != 0, F.raise_error(message)).otherwise(typed).cast(f.dataType).alias(name))
+    return converted.select(*out)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the input has fewer partitions than cores.
+
+    Compressed multi-line CSV files are read one task per file; a stage with
+    a few large files would otherwise convert each file on a single core.  A
+    stage with at least as many files as cores is left alone (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
