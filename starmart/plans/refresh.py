@@ -7,7 +7,7 @@ again (or restarting the whole refresh after a stop) never doubles rows;
 restarting simply runs the steps again.
 
 Validation writes its report before it fails the run: the orphan check is
-judged first, then the revenue totals.
+assessed first, then the revenue totals.
 """
 
 from __future__ import annotations
@@ -275,8 +275,8 @@ def rerun_after_stop(spark: SparkSession, source_dir: str, stop_after: str = "lo
 def load_staged_records(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the landed stage text into typed staging tables, quarantining bad records.
 
-    Each table's records are judged once and written; the staging table, the
-    quarantine and the counts are all read from that written verdict.
+    Each table's records are assessed once and written; the staging table, the
+    quarantine and the counts are all read from that written outcome.
     """
     work_dir = work_dir or run_dir(spark, "stage-load")
     wh = Warehouse(spark, f"{work_dir}/warehouse", f"starmart_{uuid.uuid4().hex[:10]}")
@@ -285,12 +285,12 @@ def load_staged_records(spark: SparkSession, source_dir: str, work_dir: str | No
     counts = []
     quarantine = []
     for t in TABLES:
-        path = f"{work_dir}/judged/{t}"
-        SR.judge_table(records, t).write.mode("overwrite").parquet(path)
-        judged = spark.read.parquet(path)
-        wh.truncate_and_load(SR.typed_rows(judged, t), t)
-        quarantine.append(SR.rejects(judged).withColumn("table_name", F.lit(t)))
+        path = f"{work_dir}/assessed/{t}"
+        SR.assess_table(records, t).write.mode("overwrite").parquet(path)
+        assessed = spark.read.parquet(path)
+        wh.truncate_and_load(SR.typed_rows(assessed, t), t)
+        quarantine.append(SR.rejects(assessed).withColumn("table_name", F.lit(t)))
         counts.append(path)
     wh.replace_table(reduce(DataFrame.unionByName, quarantine), "stage_quarantine")
-    judged_all = reduce(DataFrame.unionByName, [spark.read.parquet(p).select(*SR.JUDGED_COLUMNS) for p in counts])
-    return SR.load_counts(judged_all)
+    assessed_all = reduce(DataFrame.unionByName, [spark.read.parquet(p).select(*SR.ASSESSED_COLUMNS) for p in counts])
+    return SR.load_counts(assessed_all)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``<job>.sql`` file reads the source tables as views named
 ``src_<table>`` and returns the same rows as the job of that name.  The test
@@ -16,5 +16,5 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()

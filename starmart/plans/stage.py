@@ -10,8 +10,8 @@ from starmart.sources.tables import read_staged_records
 
 def typed_stage_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Good order-line records of the stage, converted to typed columns."""
-    judged = S.judge_table(read_staged_records(spark, source_dir), "order_details")
-    return S.typed_rows(judged, "order_details", keep=["stage_file", "record_no"])
+    assessed = S.assess_table(read_staged_records(spark, source_dir), "order_details")
+    return S.typed_rows(assessed, "order_details", keep=["stage_file", "record_no"])
 
 
 def staging_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

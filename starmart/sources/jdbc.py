@@ -31,13 +31,15 @@ class JdbcSource:
     partition_columns: dict = field(default_factory=lambda: dict(DEFAULT_PARTITION_COLUMNS))
     num_partitions: int = 8
     table_names: dict = field(default_factory=dict)
+    identifier_quote: str = '"'
 
     def table_name(self, table: str) -> str:
         return self.table_names.get(table, table)
 
 
 def _bounds(spark: SparkSession, source: JdbcSource, table: str, column: str):
-    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {source.table_name(table)}) b"
+    q = source.identifier_quote
+    query = f"(SELECT MIN({q}{column}{q}) AS lo, MAX({q}{column}{q}) AS hi FROM {source.table_name(table)}) b"
     row = spark.read.jdbc(source.url, query, properties=source.properties).first()
     return (row[0], row[1]) if row is not None else (None, None)
 
@@ -49,8 +51,9 @@ def extract_table(spark: SparkSession, source: JdbcSource, table: str) -> DataFr
     if column and source.num_partitions > 1:
         lo, hi = _bounds(spark, source, table, column)
         if lo is not None and hi is not None and hi > lo:
+            q = source.identifier_quote
             return spark.read.jdbc(
-                source.url, name, column=column, lowerBound=int(lo), upperBound=int(hi) + 1,
+                source.url, name, column=f"{q}{column}{q}", lowerBound=int(lo), upperBound=int(hi) + 1,
                 numPartitions=source.num_partitions, properties=source.properties,
             )
     return spark.read.jdbc(source.url, name, properties=source.properties)

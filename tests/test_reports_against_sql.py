@@ -1,9 +1,9 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 import pytest
 
 from starmart.plans import checks, mart, refresh, reports, stage
-from starmart.plans.sql import available, reference_sql
+from starmart.plans.sql import available, expected_sql
 from tests.oracle import compare_with_sql
 
 
@@ -23,13 +23,11 @@ def _job(name):
 
 
 @pytest.mark.parametrize("name", available())
-def test_job_matches_reference_sql(spark, sf001, name):
-    compare_with_sql(_job(name)(spark, sf001), sf001, reference_sql(name))
+def test_job_matches_expected_sql(spark, sf001, name):
+    compare_with_sql(_job(name)(spark, sf001), sf001, expected_sql(name))
 
 
-@pytest.mark.parametrize("name", ["revenue_by_year_category", "reconcile_revenue", "fact_repair_diff",
-                                  "foreign_key_audit", "customer_key_near_matches", "dim_date_from_data",
-                                  "employee_hierarchy", "revenue_by_manager_rollup", "column_profile",
-                                  "repair_double_load"])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
-    compare_with_sql(_job(name)(spark, odd), odd, reference_sql(name))
+@pytest.mark.parametrize("name", available())
+def test_job_matches_expected_sql_on_odd_rows(spark, odd, name):
+    """The odd tables carry nulls, repeated rows and repeated keys."""
+    compare_with_sql(_job(name)(spark, odd), odd, expected_sql(name))
