@@ -438,3 +438,42 @@ def order_totals(order_details, orders) -> DataFrame:
         F.sum("quantity").alias("quantity"),
         _zero(F.sum(line_revenue())).alias("revenue"),
     )
+
+
+def order_fulfilment_delays(orders: DataFrame) -> DataFrame:
+    """Per (shipper, order month): how orders were fulfilled against their dates.
+
+    An order counts once however often its row repeats (rows of one order are
+    copies).  ``late`` orders shipped after their required date, ``unshipped``
+    have no ship date, ``shipped_before_order`` carry a ship date earlier than
+    the order date (a data error); ``avg_days_to_ship`` averages shipped minus
+    order date over orders that have both.
+    """
+    heads = orders.select(
+        "order_id", F.col("ship_via").alias("shipper_id"), "order_date", "required_date", "shipped_date"
+    ).distinct()
+    days = F.datediff("shipped_date", "order_date")
+    return heads.groupBy(
+        "shipper_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(F.col("shipped_date") > F.col("required_date"), 1)).alias("late"),
+        F.count(F.when(F.col("shipped_date").isNull(), 1)).alias("unshipped"),
+        F.count(F.when(F.col("shipped_date") < F.col("order_date"), 1)).alias("shipped_before_order"),
+        F.avg(days).alias("avg_days_to_ship"),
+    )
+
+
+def freight_by_shipper_country(orders: DataFrame, shippers: DataFrame) -> DataFrame:
+    """Freight per (shipper, ship country) over distinct orders, orders without freight counted apart."""
+    heads = orders.select("order_id", F.col("ship_via").alias("shipper_id"), "ship_country", "freight").distinct()
+    figures = heads.groupBy("shipper_id", "ship_country").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(F.col("freight").isNull(), 1)).alias("orders_without_freight"),
+        F.coalesce(F.sum("freight"), F.lit(0.0)).alias("freight"),
+        F.avg("freight").alias("avg_freight"),
+    )
+    names = shippers.select("shipper_id", "company_name")
+    return figures.join(names, "shipper_id", "left").select(
+        "shipper_id", "company_name", "ship_country", "orders", "orders_without_freight", "freight", "avg_freight"
+    )

@@ -154,3 +154,13 @@ def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
     history = monthly_category_revenue(*_t(spark, source_dir, "order_details", "orders", "products", "categories"))
     return forecast_monthly_revenue(history, horizon=3)
+
+
+def order_fulfilment_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late, unshipped and mis-dated orders and average days to ship, per shipper and month."""
+    return R.order_fulfilment_delays(read_source(spark, source_dir, "orders"))
+
+
+def freight_by_shipper_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight totals and averages per shipper and ship country."""
+    return R.freight_by_shipper_country(*_t(spark, source_dir, "orders", "shippers"))
