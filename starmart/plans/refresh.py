@@ -22,7 +22,7 @@ from starmart.operators import mart as M
 from starmart.operators import quality as Q
 from starmart.operators import stage_records as SR
 from starmart.schemas import TABLES
-from starmart.session import ensure_checkpoint_dir, run_dir
+from starmart.session import ensure_checkpoint_dir, run_concurrently, run_dir
 from starmart.sources.jdbc import JdbcSource, extract_tables
 from starmart.sources.stage import conform_to_schema, read_staged_csv, spread, stage_tables
 from starmart.sources.tables import read_source, read_staged_records
@@ -56,9 +56,9 @@ def snapshot(spark: SparkSession, source, tables: list[str] = TABLES) -> dict[st
 # -- steps -------------------------------------------------------------------------------------
 
 
-def extract_and_stage(spark: SparkSession, source, stage_dir: str) -> DataFrame:
+def extract_and_stage(spark: SparkSession, source, stage_dir: str, parallel: int = 4) -> DataFrame:
     """Snapshot the sources and land them in ``stage_dir``; return the manifest."""
-    return stage_tables(spark, snapshot(spark, source), stage_dir)
+    return stage_tables(spark, snapshot(spark, source), stage_dir, parallel)
 
 
 def load_table_from_stage(spark: SparkSession, wh: Warehouse, stage_dir: str, table: str) -> None:
@@ -69,8 +69,7 @@ def load_table_from_stage(spark: SparkSession, wh: Warehouse, stage_dir: str, ta
 def build_star_schema_into(spark: SparkSession, wh: Warehouse, staging: dict[str, DataFrame],
                            tables: list[str] = MART_TABLES) -> None:
     built = M.build_mart(spark, staging)
-    for name in tables:
-        wh.replace_table(built[name], name)
+    run_concurrently([lambda n=n: wh.replace_table(built[n], n) for n in tables], 4)
 
 
 def validation_report(fact: DataFrame, dim_products: DataFrame, order_details: DataFrame) -> DataFrame:
@@ -114,14 +113,17 @@ def refresh_steps() -> list[str]:
 
 
 def full_refresh(spark: SparkSession, source, work_dir: str | None = None, database: str | None = None,
-                 stop_after: str | None = None, fail: bool = True) -> DataFrame:
+                 stop_after: str | None = None, fail: bool = True, parallel: int = 4) -> DataFrame:
     """Run the whole refresh and return the validation report.
 
     ``source`` is a ``JdbcSource`` or a folder of ``src_<table>.parquet``
     tables.  ``stop_after`` names a step of ``refresh_steps()`` after which
     the run stops with ``RefreshStopped``; running again with the same
     ``work_dir`` and ``database`` completes it.  With ``fail`` the run raises
-    ``MartValidationError`` after writing the report.
+    ``MartValidationError`` after writing the report.  Within each phase
+    (extract, load, build) up to ``parallel`` tables are processed at once;
+    a run asked to stop processes one table at a time so that it stops
+    exactly after the named step.
     """
     if stop_after is not None and stop_after not in refresh_steps():
         raise ValueError(f"unknown step {stop_after!r}")
@@ -134,18 +136,25 @@ def full_refresh(spark: SparkSession, source, work_dir: str | None = None, datab
         if step == stop_after:
             raise RefreshStopped(step)
 
-    extract_and_stage(spark, source, stage_dir)
+    width = 1 if stop_after is not None else parallel
+    extract_and_stage(spark, source, stage_dir, width)
     done("extract")
     wh.create_staging_tables()
     done("create")
-    for t in TABLES:
+
+    def load(t: str) -> None:
         load_table_from_stage(spark, wh, stage_dir, t)
         done(f"load:{t}")
+
+    run_concurrently([lambda t=t: load(t) for t in TABLES], width)
     staging = wh.staging()
     built = M.build_mart(spark, staging)
-    for name in MART_TABLES:
+
+    def build(name: str) -> None:
         wh.replace_table(built[name], name)
         done(f"build:{name}")
+
+    run_concurrently([lambda n=n: build(n) for n in MART_TABLES], width)
     report = validate_into(wh, fail=fail)
     done("validate")
     return report
@@ -178,8 +187,7 @@ def load_staging_from_stage(spark: SparkSession, source_dir: str, work_dir: str
     wh = Warehouse(spark, f"{work_dir}/warehouse", f"starmart_{uuid.uuid4().hex[:10]}")
     extract_and_stage(spark, source_dir, f"{work_dir}/stage")
     wh.create_staging_tables()
-    for t in TABLES:
-        load_table_from_stage(spark, wh, f"{work_dir}/stage", t)
+    run_concurrently([lambda t=t: load_table_from_stage(spark, wh, f"{work_dir}/stage", t) for t in TABLES], 4)
     return _row_counts(spark, wh, [f"stg_{t}" for t in TABLES], "rows_loaded")
 
 

@@ -65,3 +65,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable by pointing it at the shared root."""
     checkpoint_root(spark)
+
+
+def run_concurrently(tasks: list, parallel: int) -> list:
+    """Run callables that each submit Spark jobs, up to ``parallel`` at a time, in order of results.
+
+    Spark schedules jobs from several threads side by side; this keeps the
+    cluster busy when some jobs are small.  The first failure is raised.
+    """
+    if parallel <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

@@ -68,12 +68,19 @@ def export_csv(df: DataFrame, path: str, compression: str | None = "gzip") -> in
     return int(obs.get["rows"])
 
 
-def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], stage_dir: str) -> DataFrame:
-    """Land each table under ``stage_dir/<name>/`` as gzip CSV; return a manifest (table_name, rows)."""
-    manifest = []
-    for name, df in tables.items():
+def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], stage_dir: str, parallel: int = 4) -> DataFrame:
+    """Land each table under ``stage_dir/<name>/`` as gzip CSV; return a manifest (table_name, rows).
+
+    Up to ``parallel`` tables are written at the same time (one Spark job
+    each), so small tables do not wait behind large ones.
+    """
+    from starmart.session import run_concurrently
+
+    def export(name: str, df: DataFrame):
         staged = encode_binary_columns(df, binary_columns(name) if name in DECLARED_COLUMNS else [])
-        manifest.append((name, export_csv(staged, f"{stage_dir.rstrip('/')}/{name}")))
+        return name, export_csv(staged, f"{stage_dir.rstrip('/')}/{name}")
+
+    manifest = run_concurrently([lambda n=n, d=d: export(n, d) for n, d in tables.items()], parallel)
     return spark.createDataFrame(manifest, "table_name string, rows bigint")
 
 
