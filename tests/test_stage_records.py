@@ -118,3 +118,32 @@ def test_split_handles_quotes_newlines_and_empty_fields(spark):
     )
     got = [r.f for r in df.select(split_fields(F.col("r")).alias("f")).collect()]
     assert got == [["a", None, "b"], [None], ["1", 'x, "y"', None], ["a\nb", "c"], None]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_varchar_violations_match_brute_force(spark, folder):
+    import os
+
+    src = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    rows = pq.read_table(os.path.join(src, "staged_records.parquet")).to_pylist()
+    headers = {r["stage_file"]: _fields(r["record"]) for r in rows if r["record_no"] == 0}
+    stats = {}
+    for r in rows:
+        table = r["stage_file"].split("/")[0]
+        header = headers.get(r["stage_file"])
+        if r["record_no"] == 0 or table not in DECLARED_COLUMNS or header is None:
+            continue
+        fields = _fields(r["record"])
+        if len(fields) != len(header):
+            continue
+        limits = {n: lim for n, k, lim in DECLARED_COLUMNS[table] if k == "VARCHAR" and lim}
+        for name, value in zip(header, fields):
+            if name in limits and value:
+                over, longest = stats.get((table, name), (0, 0))
+                stats[(table, name)] = (over + (len(value) > limits[name]), max(longest, len(value)))
+    want = sorted(
+        (t, c, dict((n, lim) for n, _, lim in DECLARED_COLUMNS[t])[c], over, longest)
+        for (t, c), (over, longest) in stats.items() if over > 0
+    )
+    got = sorted(tuple(r) for r in stage.varchar_length_violations(spark, src).collect())
+    assert got == want
