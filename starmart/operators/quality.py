@@ -172,21 +172,24 @@ def duplicate_keys(df: DataFrame, keys: list[str], count_name: str = "occurrence
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
 
 
-def deduplicate(df: DataFrame, keys: list[str] | None = None, order_by: list | None = None) -> DataFrame:
+def deduplicate(df: DataFrame, keys: list[str] | None = None, order_by: list[str] | None = None) -> DataFrame:
     """Repair a table that was loaded twice.
 
     Without ``keys`` exact copies collapse to one row.  With ``keys`` one row
-    per key survives, the first by ``order_by`` (required, so the choice is
-    deterministic).
+    per key survives: the one with the smallest ``order_by`` values (required,
+    so the choice is deterministic; nulls sort first, and ties are broken by
+    the remaining columns).
+    Both forms are aggregations, so a key repeated millions of times is
+    combined map-side instead of being sorted in one task.
     """
     if not keys:
         return df.distinct()
     if not order_by:
         raise ValueError("deduplicating by key needs an order_by to pick the survivor")
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    rest = [c for c in df.columns if c not in keys]
+    ranked = F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order_by)], *[F.col(c) for c in rest])
+    survivor = df.groupBy(*keys).agg(F.min(ranked).alias("__s"))
+    return survivor.select(*keys, *[F.col(f"__s.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
 def fact_grain_duplicates(order_details: DataFrame, orders: DataFrame) -> DataFrame:

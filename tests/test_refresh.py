@@ -136,3 +136,15 @@ def test_full_refresh_twice_gives_same_tables(spark, sf0001, work_dir):
     refresh.full_refresh(spark, sf0001, work_dir, "twice_db", fail=False)
     for n, rows in first.items():
         assert _multiset(wh.table(n)) == rows, n
+
+
+def test_deduplicate_by_key_keeps_the_first_by_order(spark):
+    from starmart.operators.quality import deduplicate
+
+    df = spark.createDataFrame(
+        [(1, "b", 2.0), (1, "a", 5.0), (2, None, 1.0), (2, None, 1.0), (3, "z", None)],
+        "k bigint, name string, price double",
+    )
+    got = sorted(tuple(r) for r in deduplicate(df, ["k"], ["price"]).collect())
+    assert got == [(1, "b", 2.0), (2, None, 1.0), (3, "z", None)]
+    assert deduplicate(df).count() == 4
