@@ -95,9 +95,13 @@ def gate(report_rows: list, report: DataFrame) -> None:
             raise MartValidationError(f"validation failed: {name} ({row['failures']} failures)", report)
 
 
-def validate_into(wh: Warehouse, fail: bool = True) -> DataFrame:
-    """Validate the warehouse's mart against its staging lines, write the report, then gate."""
-    report = validation_report(wh.table("fact_sales"), wh.table("dim_products"), wh.table("stg_order_details"))
+def validate_into(wh: Warehouse, fail: bool = True, order_details: DataFrame | None = None) -> DataFrame:
+    """Validate the warehouse's mart against the staged lines, write the report, then gate.
+
+    ``order_details`` defaults to the warehouse's ``stg_order_details``.
+    """
+    lines = wh.table("stg_order_details") if order_details is None else order_details
+    report = validation_report(wh.table("fact_sales"), wh.table("dim_products"), lines)
     wh.replace_table(report, "validation_report")
     written = wh.table("validation_report")
     if fail:
@@ -216,8 +220,7 @@ def validate_mart(spark: SparkSession, source_dir: str, work_dir: str | None = N
         M.dim_products(read_source(spark, source_dir, "products"), read_source(spark, source_dir, "categories")),
         "dim_products",
     )
-    wh.replace_table(lines, "stg_order_details")
-    return validate_into(wh, fail=fail)
+    return validate_into(wh, fail=fail, order_details=lines)
 
 
 def validate_mart_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,13 +238,12 @@ def repair_double_load(spark: SparkSession, source_dir: str, work_dir: str | Non
     ensure_checkpoint_dir(spark)
     work_dir = work_dir or run_dir(spark, "repair")
     wh = Warehouse(spark, f"{work_dir}/warehouse", f"starmart_{uuid.uuid4().hex[:10]}")
-    wh.create_staging_tables(["orders", "order_details"])
+    wh.create_staging_tables(["orders"])
     wh.truncate_and_load(read_source(spark, source_dir, "orders"), "orders")
-    wh.truncate_and_load(read_source(spark, source_dir, "order_details"), "order_details")
     # The repaired rows are checkpointed before they overwrite the table they come from.
     repaired = Q.deduplicate(wh.table("stg_orders")).checkpoint()
     wh.truncate_and_load(repaired, "orders")
-    orders, lines = wh.table("stg_orders"), wh.table("stg_order_details")
+    orders, lines = wh.table("stg_orders"), read_source(spark, source_dir, "order_details")
     wh.replace_table(M.fact_sales(lines, orders), "fact_sales")
     wh.replace_table(
         M.dim_products(read_source(spark, source_dir, "products"), read_source(spark, source_dir, "categories")),
