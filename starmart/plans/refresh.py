@@ -282,25 +282,28 @@ def rerun_after_stop(spark: SparkSession, source_dir: str, stop_after: str = "lo
     return _row_counts(spark, wh, [f"stg_{t}" for t in TABLES] + MART_TABLES)
 
 
-def load_staged_records(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+def load_staged_records(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                        database: str | None = None) -> DataFrame:
     """Load the landed stage text into typed staging tables, quarantining bad records.
 
     Each table's records are assessed once and written; the staging table, the
     quarantine and the counts are all read from that written outcome.
     """
     work_dir = work_dir or run_dir(spark, "stage-load")
-    wh = Warehouse(spark, f"{work_dir}/warehouse", f"starmart_{uuid.uuid4().hex[:10]}")
+    wh = Warehouse(spark, f"{work_dir}/warehouse", database or f"starmart_{uuid.uuid4().hex[:10]}")
     wh.create_staging_tables()
     records = read_staged_records(spark, source_dir)
-    counts = []
-    quarantine = []
-    for t in TABLES:
+
+    def load(t: str) -> str:
         path = f"{work_dir}/assessed/{t}"
         SR.assess_table(records, t).write.mode("overwrite").parquet(path)
-        assessed = spark.read.parquet(path)
-        wh.truncate_and_load(SR.typed_rows(assessed, t), t)
-        quarantine.append(SR.rejects(assessed).withColumn("table_name", F.lit(t)))
-        counts.append(path)
+        wh.truncate_and_load(SR.typed_rows(spark.read.parquet(path), t), t)
+        return path
+
+    paths = run_concurrently([lambda t=t: load(t) for t in TABLES], 4)
+    quarantine = [
+        SR.rejects(spark.read.parquet(p)).withColumn("table_name", F.lit(t)) for t, p in zip(TABLES, paths)
+    ]
     wh.replace_table(reduce(DataFrame.unionByName, quarantine), "stage_quarantine")
-    assessed_all = reduce(DataFrame.unionByName, [spark.read.parquet(p).select(*SR.ASSESSED_COLUMNS) for p in counts])
+    assessed_all = reduce(DataFrame.unionByName, [spark.read.parquet(p).select(*SR.ASSESSED_COLUMNS) for p in paths])
     return SR.load_counts(assessed_all)

@@ -147,3 +147,22 @@ def test_varchar_violations_match_brute_force(spark, folder):
     )
     got = sorted(tuple(r) for r in stage.varchar_length_violations(spark, src).collect())
     assert got == want
+
+
+def test_load_staged_records_counts_and_tables(spark, sf0001, work_dir):
+    import os
+    from collections import Counter
+
+    from starmart.plans import refresh
+    from starmart.sources.warehouse import Warehouse
+
+    path = os.path.join(sf0001, "staged_records.parquet")
+    rows = pq.read_table(path).to_pylist()
+    bad = Counter(f.split("/")[0] for f, *_ in brute_force_rejects(path))
+    total = Counter(r["stage_file"].split("/")[0] for r in rows if r["record_no"] > 0)
+    got = {r.table_name: (r.records, r.loaded, r.rejected)
+           for r in refresh.load_staged_records(spark, sf0001, work_dir, "staged_db").collect()}
+    assert got == {t: (n, n - bad[t], bad[t]) for t, n in total.items() if t in DECLARED_COLUMNS}
+    wh = Warehouse(spark, f"{work_dir}/warehouse", "staged_db")
+    assert {t: wh.table(f"stg_{t}").count() for t in total} == {t: n - bad[t] for t, n in total.items()}
+    assert wh.table("stage_quarantine").count() == sum(bad.values())
