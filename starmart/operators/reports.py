@@ -100,15 +100,19 @@ def revenue_by_customer_country(order_details, orders, customers) -> DataFrame:
 def average_order_value_by_country(order_details, orders, customers) -> DataFrame:
     """Orders, revenue and revenue per order by customer country.
 
-    An order's rows are copies of each other, so an order belongs to exactly
-    one customer and distinct orders add up across the customers of a country.
+    Fact figures are first reduced to one row per (customer, order), which
+    folds repeated order rows together map-side; distinct orders are then
+    counted per country, so the count is exact even if one order id were
+    booked for customers in different countries.
     """
     countries = customers.select("customer_id", "country")
+    per_order = orders_with_lines(order_details, orders, "customer_id").groupBy("customer_id", "order_id").agg(
+        F.sum("revenue").alias("revenue")
+    )
     return (
-        _customer_figures(order_details, orders)
-        .join(countries, "customer_id", "left")
+        per_order.join(countries, "customer_id", "left")
         .groupBy("country")
-        .agg(F.sum("orders").cast("bigint").alias("orders"), _zero(F.sum("revenue")).alias("revenue"))
+        .agg(F.countDistinct("order_id").alias("orders"), _zero(F.sum("revenue")).alias("revenue"))
         .withColumn("avg_order_value", F.try_divide(F.col("revenue"), F.col("orders").cast("double")))
     )
 
