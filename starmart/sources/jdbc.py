@@ -3,7 +3,9 @@
 A plain JDBC read is a single task.  ``extract_tables`` first asks the
 database for the bounds of each table's numeric key and then reads the table
 in ``num_partitions`` key ranges in parallel.  Bounds only shape the ranges;
-every row is read whatever its key, including nulls.
+every row is read whatever its key, including nulls.  Tables keyed by text
+are read through disjoint range predicates on the key (plus one for null
+keys), which together cover every row exactly once.
 """
 
 from __future__ import annotations
@@ -12,6 +14,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Text key used to split a table into range predicates.
+DEFAULT_TEXT_PARTITION_COLUMNS = {"customers": "customer_id"}
+
 # Numeric key used to split each source table into ranges.
 DEFAULT_PARTITION_COLUMNS = {
     "orders": "order_id",
@@ -32,6 +37,7 @@ class JdbcSource:
     num_partitions: int = 8
     table_names: dict = field(default_factory=dict)
     identifier_quote: str = '"'
+    text_partition_columns: dict = field(default_factory=lambda: dict(DEFAULT_TEXT_PARTITION_COLUMNS))
 
     def table_name(self, table: str) -> str:
         return self.table_names.get(table, table)
@@ -44,9 +50,28 @@ def _bounds(spark: SparkSession, source: JdbcSource, table: str, column: str):
     return (row[0], row[1]) if row is not None else (None, None)
 
 
+def text_range_predicates(column: str, parts: int, quote: str = '"') -> list[str]:
+    """Disjoint predicates covering every value of a text column, nulls included.
+
+    Boundaries split the upper-case alphabet evenly; values outside it fall
+    into the first or last range, so no row is missed or read twice.
+    """
+    col = f"{quote}{column}{quote}"
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    bounds = sorted({letters[round(i * len(letters) / parts)] for i in range(1, parts)})
+    preds = [f"{col} < '{bounds[0]}'"] if bounds else []
+    preds += [f"{col} >= '{a}' AND {col} < '{b}'" for a, b in zip(bounds, bounds[1:])]
+    preds += [f"{col} >= '{bounds[-1]}'"] if bounds else [f"{col} IS NOT NULL"]
+    return preds + [f"{col} IS NULL"]
+
+
 def extract_table(spark: SparkSession, source: JdbcSource, table: str) -> DataFrame:
-    """Every row and column of one table; partitioned by key range when the table has a numeric key."""
+    """Every row and column of one table; partitioned by key range when the table has a key to split on."""
     name = source.table_name(table)
+    text_column = source.text_partition_columns.get(table)
+    if text_column and source.num_partitions > 1:
+        preds = text_range_predicates(text_column, source.num_partitions, source.identifier_quote)
+        return spark.read.jdbc(source.url, name, predicates=preds, properties=source.properties)
     column = source.partition_columns.get(table)
     if column and source.num_partitions > 1:
         lo, hi = _bounds(spark, source, table, column)
