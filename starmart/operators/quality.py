@@ -83,12 +83,6 @@ def row_count_parity(order_details: DataFrame, orders: DataFrame) -> DataFrame:
     return staging.crossJoin(fact).withColumn("equal", F.col("staging_lines") == F.col("fact_lines"))
 
 
-def row_count_parity_from_fact(order_details: DataFrame, fact: DataFrame) -> DataFrame:
-    staging = order_details.agg(F.count(F.lit(1)).alias("staging_lines"))
-    fact_lines = fact.agg(F.count(F.lit(1)).alias("fact_lines"))
-    return staging.crossJoin(fact_lines).withColumn("equal", F.col("staging_lines") == F.col("fact_lines"))
-
-
 def reconcile_by_order(order_details: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders whose line count differs between staging and the fact.
 

@@ -481,3 +481,20 @@ def freight_by_shipper_country(orders: DataFrame, shippers: DataFrame) -> DataFr
     return figures.join(names, "shipper_id", "left").select(
         "shipper_id", "company_name", "ship_country", "orders", "orders_without_freight", "freight", "avg_freight"
     )
+
+
+def discontinued_product_sales(order_details, orders, products, categories) -> DataFrame:
+    """Revenue and lines still booked on discontinued products, per category and order year.
+
+    Each product row flagged discontinued counts (a repeated product counts
+    once per flagged row); products with an unknown flag are left out.
+    """
+    per_product = _product_figures(order_details, orders, year=F.year("order_date"))
+    flagged = products.where(F.col("discontinued")).select("product_id", "category_id")
+    labels = categories.select("category_id", "category_name")
+    return (
+        per_product.join(flagged, "product_id", "inner")
+        .join(labels, "category_id", "left")
+        .groupBy("category_name", "year")
+        .agg(*_sum_figures(F.countDistinct("product_id").alias("products")))
+    )

@@ -164,3 +164,8 @@ def order_fulfilment_delays(spark: SparkSession, source_dir: str) -> DataFrame:
 def freight_by_shipper_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Freight totals and averages per shipper and ship country."""
     return R.freight_by_shipper_country(*_t(spark, source_dir, "orders", "shippers"))
+
+
+def discontinued_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue still booked on discontinued products, per category and order year."""
+    return R.discontinued_product_sales(*_t(spark, source_dir, "order_details", "orders", "products", "categories"))

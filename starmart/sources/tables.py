@@ -21,10 +21,6 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spark_schema(table).fields])
 
 
-def read_sources(spark: SparkSession, source_dir: str, tables: list[str]) -> dict[str, DataFrame]:
-    return {t: read_source(spark, source_dir, t) for t in tables}
-
-
 def read_staged_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landed stage text: one row per CSV record of a stage file."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/staged_records.parquet").select(
