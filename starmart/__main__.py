@@ -18,6 +18,7 @@ MODULES = (mart, reports, checks, stage, refresh, streaming)
 
 
 def find_job(name: str):
+    """The job function called ``name``."""
     for mod in MODULES:
         fn = getattr(mod, name, None)
         if callable(fn):
@@ -26,6 +27,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and print its result."""
     parser = argparse.ArgumentParser(prog="starmart")
     parser.add_argument("job", help="job name, e.g. revenue_by_year_category, or 'refresh'")
     parser.add_argument("source_dir")

@@ -14,11 +14,13 @@ CALENDAR_COLUMNS = ["full_date", "year", "month", "day", "month_name", "day_name
 
 
 def day_name(date: Column) -> Column:
+    """Three-letter English day name."""
     return F.date_format(date, "EEE")
 
 
 def is_weekend(date: Column) -> Column:
     # dayofweek: 1 = Sunday ... 7 = Saturday
+    """True on Saturday and Sunday."""
     return F.dayofweek(date).isin(1, 7)
 
 

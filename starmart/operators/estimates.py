@@ -24,6 +24,7 @@ from starmart.operators.reports import fact_rows, order_totals
 
 
 def approx_distinct_customers_by_month(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Distinct customers per order month, estimated with HyperLogLog++."""
     return (
         orders.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
         .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
@@ -36,6 +37,7 @@ QUANTILES = [0.5, 0.9, 0.99]
 
 def approx_order_value_quantiles(order_details: DataFrame, orders: DataFrame, quantiles=QUANTILES,
                                  accuracy: int = 10000) -> DataFrame:
+    """Quantiles of order value (one value per order of the fact)."""
     values = order_totals(order_details, orders).select("revenue")
     est = values.agg(F.percentile_approx("revenue", list(quantiles), accuracy).alias("v"))
     return est.select(

@@ -54,10 +54,12 @@ def dim_employees(employees: DataFrame) -> DataFrame:
 
 
 def dim_suppliers(suppliers: DataFrame) -> DataFrame:
+    """Analytic columns of each supplier, unchanged."""
     return suppliers.select("supplier_id", "company_name", "city", "region", "country")
 
 
 def dim_shippers(shippers: DataFrame) -> DataFrame:
+    """Shipper id and name, unchanged."""
     return shippers.select("shipper_id", "company_name")
 
 

@@ -9,22 +9,27 @@ from starmart.sources.tables import read_source
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension: analytic columns of each customer row."""
     return M.dim_customers(read_source(spark, source_dir, "customers"))
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension with its category name and description flattened in."""
     return M.dim_products(read_source(spark, source_dir, "products"), read_source(spark, source_dir, "categories"))
 
 
 def dim_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employee dimension with the display name."""
     return M.dim_employees(read_source(spark, source_dir, "employees"))
 
 
 def dim_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier dimension with its geography."""
     return M.dim_suppliers(read_source(spark, source_dir, "suppliers"))
 
 
 def dim_shippers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipper dimension."""
     return M.dim_shippers(read_source(spark, source_dir, "shippers"))
 
 
@@ -34,4 +39,5 @@ def dim_date_from_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact: every order line paired with every order row of its order."""
     return M.fact_sales(read_source(spark, source_dir, "order_details"), read_source(spark, source_dir, "orders"))

@@ -62,12 +62,14 @@ def extract_and_stage(spark: SparkSession, source, stage_dir: str, parallel: int
 
 
 def load_table_from_stage(spark: SparkSession, wh: Warehouse, stage_dir: str, table: str) -> None:
+    """Truncate ``stg_<table>`` and load it from the table's stage folder."""
     raw = spread(read_staged_csv(spark, f"{stage_dir}/{table}", table))
     wh.truncate_and_load(conform_to_schema(raw, table), table)
 
 
 def build_star_schema_into(spark: SparkSession, wh: Warehouse, staging: dict[str, DataFrame],
                            tables: list[str] = MART_TABLES) -> None:
+    """Replace the named mart tables in the warehouse with tables built from ``staging``."""
     built = M.build_mart(spark, staging)
     run_concurrently([lambda n=n: wh.replace_table(built[n], n) for n in tables], 4)
 
@@ -113,6 +115,7 @@ def validate_into(wh: Warehouse, fail: bool = True, order_details: DataFrame | N
 
 
 def refresh_steps() -> list[str]:
+    """Names of the refresh steps, in order, as accepted by ``stop_after``."""
     return ["extract", "create"] + [f"load:{t}" for t in TABLES] + [f"build:{t}" for t in MART_TABLES] + ["validate"]
 
 
@@ -265,6 +268,7 @@ def repair_double_load(spark: SparkSession, source_dir: str, work_dir: str | Non
 
 
 def repair_double_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The report of ``repair_double_load``, also when its checks fail the run."""
     return _report_even_if_failed(lambda: repair_double_load(spark, source_dir))
 
 

@@ -18,30 +18,37 @@ def revenue_by_year_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_by_customer_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, lines and buying customers by customer country."""
     return R.revenue_by_customer_country(*_t(spark, source_dir, "order_details", "orders", "customers"))
 
 
 def revenue_by_employee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, lines and orders per employee with the display name."""
     return R.revenue_by_employee(*_t(spark, source_dir, "order_details", "orders", "employees"))
 
 
 def revenue_by_shipper_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and lines per shipper and order year."""
     return R.revenue_by_shipper_year(*_t(spark, source_dir, "order_details", "orders", "shippers"))
 
 
 def revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, lines and orders per calendar month."""
     return R.revenue_by_month(*_t(spark, source_dir, "order_details", "orders"))
 
 
 def revenue_by_supplier_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, lines and suppliers by supplier country, via each sold product."""
     return R.revenue_by_supplier_country(*_t(spark, source_dir, "order_details", "orders", "products", "suppliers"))
 
 
 def revenue_by_day_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and lines per weekday of the order date, weekend days marked."""
     return R.revenue_by_day_name(*_t(spark, source_dir, "order_details", "orders"))
 
 
 def top_supplier_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten suppliers with the most revenue, with region and country."""
     return R.top_supplier_regions(*_t(spark, source_dir, "order_details", "orders", "products", "suppliers"))
 
 
@@ -55,56 +62,69 @@ def revenue_for_country_year_by_category(spark: SparkSession, source_dir: str) -
 
 
 def discount_band_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross and net revenue per discount level."""
     return R.discount_band_revenue(*_t(spark, source_dir, "order_details", "orders"))
 
 
 def revenue_rollup_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue subtotals at month, quarter, year and total level."""
     return R.revenue_rollup_calendar(*_t(spark, source_dir, "order_details", "orders"))
 
 
 def revenue_cube_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue for every customer country and category combination, with all subtotals."""
     return R.revenue_cube_country_category(
         *_t(spark, source_dir, "order_details", "orders", "customers", "products", "categories")
     )
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three products with the most revenue in each category."""
     return R.top_products_per_category(*_t(spark, source_dir, "order_details", "orders", "products", "categories"))
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customers with the most revenue, with name and order count."""
     return R.top_customers(*_t(spark, source_dir, "order_details", "orders", "customers"))
 
 
 def cumulative_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue with the running year-to-date total."""
     return R.cumulative_revenue_by_month(*_t(spark, source_dir, "order_details", "orders"))
 
 
 def category_revenue_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per category and year with the previous year's revenue and growth."""
     return R.category_revenue_yoy(*_t(spark, source_dir, "order_details", "orders", "products", "categories"))
 
 
 def customer_order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: first and last order date, distinct orders and lifetime revenue."""
     return R.customer_order_history(*_t(spark, source_dir, "orders", "order_details"))
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active customers per first-order cohort and months since the cohort month."""
     return R.customer_cohort_retention(*_t(spark, source_dir, "orders"))
 
 
 def average_order_value_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, revenue and average order value by customer country."""
     return R.average_order_value_by_country(*_t(spark, source_dir, "order_details", "orders", "customers"))
 
 
 def employee_sales_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every employee ranked by revenue within their title."""
     return R.employee_sales_rank(*_t(spark, source_dir, "employees", "order_details", "orders"))
 
 
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per order of the fact with lines, quantity and revenue."""
     return R.order_totals(*_t(spark, source_dir, "order_details", "orders"))
 
 
 def calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines per order year and whether the fixed calendar covers the year."""
     return R.calendar_coverage(*_t(spark, source_dir, "order_details", "orders"))
 
 
@@ -131,18 +151,21 @@ def revenue_by_manager_rollup(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per month (within 5%)."""
     from starmart.operators.estimates import approx_distinct_customers_by_month as run
 
     return run(read_source(spark, source_dir, "orders"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of order value."""
     from starmart.operators.estimates import approx_order_value_quantiles as run
 
     return run(*_t(spark, source_dir, "order_details", "orders"))
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products on at least one percent of fact lines, with line counts."""
     from starmart.operators.estimates import approx_top_products as run
 
     return run(*_t(spark, source_dir, "order_details", "orders"))

@@ -13,8 +13,10 @@ _HERE = Path(__file__).parent
 
 
 def available() -> list[str]:
+    """Names of the jobs that have an expected-result SQL file."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
 def expected_sql(name: str) -> str:
+    """The expected-result SQL of job ``name``."""
     return (_HERE / f"{name}.sql").read_text()

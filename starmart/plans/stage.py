@@ -20,6 +20,7 @@ def staging_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def varchar_length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per text column of the stage: values over the declared length and the longest length."""
     return S.varchar_length_violations(read_staged_records(spark, source_dir))
 
 

@@ -89,10 +89,12 @@ def ddl(table: str) -> str:
 
 
 def binary_columns(table: str) -> list[str]:
+    """Columns of ``table`` declared BINARY."""
     return [name for name, kind, _ in DECLARED_COLUMNS[table] if kind == "BINARY"]
 
 
 def varchar_limits(table: str) -> dict[str, int]:
+    """Declared maximum lengths of the VARCHAR columns of ``table``."""
     return {name: n for name, kind, n in DECLARED_COLUMNS[table] if kind == "VARCHAR" and n is not None}
 
 

@@ -85,4 +85,5 @@ def extract_table(spark: SparkSession, source: JdbcSource, table: str) -> DataFr
 
 
 def extract_tables(spark: SparkSession, source: JdbcSource, tables: list[str]) -> dict[str, DataFrame]:
+    """Snapshots of several tables, each read in parallel where it has a key to split on."""
     return {t: extract_table(spark, source, t) for t in tables}
