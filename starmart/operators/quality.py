@@ -293,14 +293,18 @@ def fact_repair_diff(order_details: DataFrame, orders: DataFrame) -> DataFrame:
     Orders are reduced to their distinct rows with a copy count; each line
     joined to a distinct order row stands for ``copies`` fact rows before the
     repair and one after, so one join and one aggregation give both counts.
+    A fact row's group includes its order_id, so only orders with a repeated
+    row can change; everything else is filtered out before the lines are
+    joined and aggregated.
     """
     from starmart.operators.mart import FACT_COLUMNS
 
     counted = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    heads = counted.select(
+    repeated = counted.where(F.col("__copies") > 1).select("order_id").distinct()
+    heads = counted.join(repeated, "order_id", "left_semi").select(
         "order_id", "customer_id", "employee_id", F.col("ship_via").alias("shipper_id"), "order_date", "__copies"
     )
-    rows = order_details.join(heads, "order_id", "inner")
+    rows = order_details.join(repeated, "order_id", "left_semi").join(heads, "order_id", "inner")
     return (
         rows.groupBy(*FACT_COLUMNS)
         .agg(F.sum("__copies").cast("bigint").alias("count_before"), F.count(F.lit(1)).alias("count_after"))
