@@ -74,13 +74,18 @@ def _order_copies(orders: DataFrame) -> DataFrame:
 
 
 def row_count_parity(order_details: DataFrame, orders: DataFrame) -> DataFrame:
-    """Staged line count against fact row count (one row)."""
+    """Staged line count against fact row count (one row).
+
+    Lines are counted per order once; the staging count adds those counts and
+    the fact count weighs each by its order's row count, so the lines are
+    read once and the fact is never built.
+    """
     per_order = order_details.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
-    staging = order_details.agg(F.count(F.lit(1)).alias("staging_lines"))
-    fact = per_order.join(_order_copies(orders), "order_id", "inner").agg(
-        F.coalesce(F.sum(F.col("n") * F.col("copies")), F.lit(0)).cast("bigint").alias("fact_lines")
-    )
-    return staging.crossJoin(fact).withColumn("equal", F.col("staging_lines") == F.col("fact_lines"))
+    joined = per_order.join(_order_copies(orders), "order_id", "left")
+    return joined.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("staging_lines"),
+        F.coalesce(F.sum(F.col("n") * F.coalesce(F.col("copies"), F.lit(0))), F.lit(0)).cast("bigint").alias("fact_lines"),
+    ).withColumn("equal", F.col("staging_lines") == F.col("fact_lines"))
 
 
 def reconcile_by_order(order_details: DataFrame, orders: DataFrame) -> DataFrame:
