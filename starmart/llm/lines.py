@@ -1,11 +1,11 @@
 """Removal of repeated and nearly repeated lines across a corpus, by a deletion-neighbourhood join.
 
 Two lines are near when one word added, removed or replaced makes them equal.
-Every line gives a hashed key for each of its words left out, once with a mark
-in the gap and once without:
+Every line gives hashed keys for each of its words left out, one that knows
+where the gap is and one that does not:
 
-* Lines with an equal marked key differ in the word at the mark at most.
-* A line whose own text equals an unmarked key of another lacks one word of it.
+* Lines with an equal key for a known gap differ in the word there at most.
+* A line whose own hash equals another's key without a gap lacks one word of it.
 
 Lines are never paired with all others that share a key: only the earliest of
 each kind counts.  Before that, equal lines are made one, and lines that share
@@ -17,41 +17,68 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import SPACES, saved
+from starmart.llm.tables import saved
 
 # Shorter lines, such as headings and by-lines, are left alone.
 MIN_WORDS = 10
 LINE = ["line_a", "line_b"]
-DOC = ["missing", "id", "digest"]
+DOC = ["id", "digest"]
+GAP, SHORTER, WHOLE = 0, 1, 2
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
     """Documents with the columns of DOC, which order them and tell different ones apart."""
-    return documents.withColumns({"missing": F.col("doc_id").isNull(), "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)),
-                                  "digest": F.xxhash64("text")})
+    return documents.withColumns({"id": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "digest": F.xxhash64("text")})
 
 
 def _long(line: Column, min_words: int) -> Column:
-    return line.rlike(rf"^(?:[\x20\x09-\x0D]*[^\x20\x09-\x0D]++){{{min_words}}}")
+    """Whether a line has at least ``min_words`` words, which single spaces separate."""
+    return F.substring_index(line, " ", min_words - 1) != line
 
 
 def _lines(documents: DataFrame, min_words: int) -> DataFrame:
-    """The lines that count, with single spaces between words: DOC, line number, ``plain`` and its two hashes."""
-    lines = (_keyed(documents.select("doc_id", "text")).select(*DOC, F.posexplode(F.split("text", "\n")).alias("line", "plain"))
-             .where(_long(F.col("plain"), min_words))
-             .withColumn("plain", F.trim(F.regexp_replace("plain", SPACES, " "))))
-    return lines.withColumns({"line_a": F.xxhash64("plain"), "line_b": F.xxhash64(F.lit(1), "plain")})
+    """The lines that count: DOC, line number, ``plain`` text and its two hashes."""
+    lines = _keyed(documents.select("doc_id", "text")).select(*DOC, F.posexplode(F.split("text", "\n")).alias("line", "plain"))
+    return lines.where(_long(F.col("plain"), min_words)).withColumns({"line_a": F.xxhash64("plain"), "line_b": F.xxhash64(F.lit(1), "plain")})
 
 
-def _halves() -> Column:
+def _halves() -> list[Column]:
     """Hashes of the first and last half: for the line's own number of words, and as if it had one word less."""
-    words, n = F.split("plain", " "), F.col("words")
     halves = []
-    for length in (n, n - 1):
-        half = F.floor(length / 2).cast("int")
-        halves += [F.xxhash64(F.lit(0), length, F.slice(words, F.lit(1), half)),
-                   F.xxhash64(F.lit(1), length, F.slice(words, n - (length - half) + 1, length - half))]
-    return F.array(*halves)
+    for length in ("words", "words - 1"):
+        half = f"cast(floor(({length}) / 2) as int)"
+        halves += [F.expr(f"xxhash64(0, {length}, substring_index(plain, ' ', {half}))"),
+                   F.expr(f"xxhash64(1, {length}, substring_index(plain, ' ', {half} - ({length})))")]
+    return [half.alias(f"half_{i}") for i, half in enumerate(halves)]
+
+
+def _keys(words: Column) -> Column:
+    """All keys (key, kind) of a line.
+
+    A line's hash is the exclusive or of its words' hashes, each taken with
+    its place.  Leaving out word i takes its hash away and moves all later
+    words up by one place; ``moved`` holds what that changes before word i.
+    """
+    xor = lambda a, b: a.bitwiseXOR(b)
+    hashes = F.transform(words, lambda w, i: F.struct(F.xxhash64(i, w).alias("own"), F.xxhash64(i - 1, w).alias("up")))
+    total = lambda rows, name: F.aggregate(rows, F.lit(0).cast("long"), lambda state, x: xor(state, x[name]))
+    moved = lambda rows: F.aggregate(
+        rows, F.struct(F.lit(0).cast("long").alias("now"), F.array().cast("array<long>").alias("all")),
+        lambda state, x: F.struct(xor(state["now"], xor(x["own"], x["up"])).alias("now"),
+                                  F.concat(state["all"], F.array(state["now"])).alias("all")))["all"]
+    key = lambda value, kind: F.struct(value.alias("key"), F.lit(kind).cast("byte").alias("kind"))
+
+    def of(line: Column) -> Column:
+        rows, own, up = line["rows"], line["own"], line["up"]
+        return F.concat(
+            F.transform(rows, lambda x, i: key(F.xxhash64(i, xor(own, x["own"])), GAP)),
+            F.zip_with(rows, line["moved"], lambda x, before: key(xor(xor(up, before), x["up"]), SHORTER)),
+            F.array(key(own, WHOLE)))
+
+    # One-element lists give a value a name, so that it is worked out once a line and not once a word.
+    lines = F.transform(F.array(hashes), lambda rows: F.struct(
+        rows.alias("rows"), total(rows, "own").alias("own"), total(rows, "up").alias("up"), moved(rows).alias("moved")))
+    return F.flatten(F.transform(lines, of))
 
 
 def _near(a: Column, b: Column) -> Column:
@@ -67,61 +94,53 @@ def near_repeats(documents: DataFrame, different: DataFrame, min_words: int) ->
     """(line_a, line_b) of each different line that is near an earlier one.
 
     ``different`` has a row per different line: its hashes, its ``first``
-    place in the corpus and its ``halves``.
+    place in the corpus and the hashes of its halves.
     """
-    halves = different.select(*LINE, F.explode("halves").alias("half"))
+    halves = different.select(*LINE, F.explode(F.array(*(f"first.half_{i}" for i in range(4)))).alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
-    candidates = different.join(halves.join(shared, "half").select(*LINE).distinct(), LINE).select(*LINE, "first")
-    texts = _lines(documents, min_words).withColumn("place", F.struct(*DOC, "line"))
-    candidates = saved(texts.join(candidates, LINE).where("place = first").select(*LINE, "first", "plain").distinct(), "lines")
-
-    n = F.size(F.split("plain", " "))
-    gaps = candidates.select(*LINE, "first", "plain", n.alias("words"), F.explode(F.sequence(F.lit(1), n)).alias("i"))
-    gap = F.expr("concat(substring_index(plain, ' ', i - 1), '\n', substring_index(plain, ' ', i - words))")
-    gaps = gaps.select(*LINE, "first", gap.alias("gap"))
-    closed = F.trim(F.translate("gap", "\n", " "))
-    keys = gaps.select(*LINE, "first", F.explode(F.array(
-        F.struct(F.xxhash64("gap").alias("key"), F.lit("marked").alias("kind")),
-        F.struct(F.xxhash64(closed).alias("key"), F.lit("shorter").alias("kind")))).alias("x")).select(*LINE, "first", "x.*")
-    keys = keys.unionByName(candidates.select(*LINE, "first", F.xxhash64("plain").alias("key"), F.lit("whole").alias("kind")))
-    earliest = keys.groupBy("key").agg(*(F.min(F.when(F.col("kind") == k, F.struct("first", *LINE))).alias(k)
-                                         for k in ("marked", "shorter", "whole")), F.count("*").alias("n")).where("n > 1")
-    other = (F.when(F.col("kind") == "marked", F.col("marked")).when(F.col("kind") == "whole", F.col("shorter"))
-             .otherwise(F.col("whole")))
-    pairs = (keys.join(earliest, "key").withColumn("other", other).where(F.col("other.first") < F.col("first"))
-             .select(*LINE, F.col("other.line_a").alias("other_a"), F.col("other.line_b").alias("other_b")).distinct())
-    split = candidates.select(*LINE, F.split("plain", " ").alias("words"))
-    others = split.select(F.col("line_a").alias("other_a"), F.col("line_b").alias("other_b"), F.col("words").alias("other"))
-    longer = F.size("words") >= F.size("other")
-    near = F.when(longer, _near(F.col("other"), F.col("words"))).otherwise(_near(F.col("words"), F.col("other")))
-    return pairs.join(split, LINE).join(others, ["other_a", "other_b"]).where(near).select(*LINE).distinct()
+    places = [*DOC, "line"]
+    candidates = (different.join(halves.join(shared, "half").select(*LINE).distinct(), LINE, "left_semi")
+                  .select(*(f"first.{c}" for c in places)))
+    texts = _lines(documents, min_words).join(candidates, places, "left_semi").dropDuplicates(places)
+    # Sorted partitions are numbered in order, so a smaller rank is an earlier line.
+    candidates = saved(texts.orderBy(*places).select(F.monotonically_increasing_id().alias("rank"), *LINE, "plain"), "lines")
+
+    keys = candidates.select("rank", F.explode(_keys(F.split("plain", " "))).alias("x")).select("rank", "x.*")
+    earliest = keys.groupBy("key").agg(*(F.min(F.when(F.col("kind") == kind, F.col("rank"))).alias(f"first_{kind}")
+                                         for kind in (GAP, SHORTER, WHOLE)), F.count("*").alias("n")).where("n > 1").drop("n")
+    other = (F.when(F.col("kind") == GAP, F.col(f"first_{GAP}")).when(F.col("kind") == WHOLE, F.col(f"first_{SHORTER}"))
+             .otherwise(F.col(f"first_{WHOLE}")))
+    pairs = keys.join(earliest, "key").withColumn("other", other).where("other < rank").select("rank", "other").distinct()
+    words = candidates.select("rank", *LINE, F.split("plain", " ").alias("words"))
+    others = words.select(F.col("rank").alias("other"), F.col("words").alias("other_words"))
+    a, b = F.col("words"), F.col("other_words")
+    near = F.when(F.size(a) >= F.size(b), _near(b, a)).otherwise(_near(a, b))
+    return pairs.join(words, "rank").join(others, "other").where(near).select(*LINE).distinct()
 
 
 def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents (doc_id, text, ...) without lines that repeat an earlier one; adds ``removed_lines``.
 
     A line goes if an earlier line of the corpus is equal to it or one word
-    away, white space apart; earlier means a smaller doc_id (null last) or
-    further up in the same text.  Lines of fewer than ``min_words`` words stay.
-    ``removed_lines`` lists the numbers of removed lines, from 0.  Null text
-    stays null.  Rows equal in doc_id and text are one document and keep the
-    same lines.  Other columns are kept.
+    away; earlier means a smaller doc_id (null last) or further up in the same
+    text.  Words are what single spaces separate, and lines of fewer than
+    ``min_words`` words stay.  ``removed_lines`` lists the numbers of removed
+    lines, from 0.  Null text stays null.  Rows equal in doc_id and text are
+    one document and keep the same lines.  Other columns are kept.
     """
-    lines = _lines(documents, min_words)
-    counted = lines.withColumn("words", F.size(F.split("plain", " ")))
-    different = counted.select(*LINE, F.struct(*DOC, "line").alias("first"), _halves().alias("halves"))
-    different = saved(different.groupBy(*LINE).agg(F.min(F.struct("first", "halves")).alias("x")).select(*LINE, "x.*"), "lines")
+    words = F.length("plain") - F.length(F.replace("plain", F.lit(" "), F.lit(""))) + 1
+    different = _lines(documents, min_words).withColumn("words", words).select(*LINE, F.struct(*DOC, "line", *_halves()).alias("first"))
+    different = saved(different.groupBy(*LINE).agg(F.min("first").alias("first")), "lines")
     kept = different.join(near_repeats(documents, different, min_words), LINE, "left_anti")
-    kept = kept.groupBy(*(F.col(f"first.{c}") for c in DOC)).agg(F.collect_list("first.line").alias("_kept"))
+    kept = kept.groupBy(*(F.col(f"first.{c}").alias(f"_{c}") for c in DOC)).agg(F.collect_list("first.line").alias("_kept"))
 
-    all_lines, numbers = F.split("text", "\n"), F.sequence(F.lit(0), F.size(F.split("text", "\n")) - 1)
-    long = F.filter(numbers, lambda i: _long(F.get(F.col("_lines"), i), min_words))
+    none = F.array().cast("array<int>")
     columns = [c for c in documents.columns if c != "removed_lines"]
-    marked = (_keyed(documents.select(*columns)).join(kept.toDF(*(f"_{c}" for c in DOC), "_kept"),
-              [F.col(c) == F.col(f"_{c}") for c in DOC], "left")
-              .withColumn("_lines", all_lines).withColumn("_numbers", numbers)
-              .withColumn("removed_lines", F.coalesce(F.array_except(long, F.coalesce("_kept", F.array().cast("array<int>"))),
-                                                      F.array().cast("array<int>"))))
-    left = F.transform(F.array_except("_numbers", "removed_lines"), lambda i: F.get(F.col("_lines"), i))
-    text = F.when(F.size("removed_lines") == 0, F.col("text")).otherwise(F.array_join(left, "\n"))
+    long = F.array_compact(F.transform(F.split("text", "\n"), lambda line, i: F.when(_long(line, min_words), i)))
+    marked = (_keyed(documents.select(*columns)).join(kept, [F.col(c) == F.col(f"_{c}") for c in DOC], "left")
+              .withColumn("removed_lines", F.coalesce(F.array_except(long, F.coalesce("_kept", none)), none)))
+    cut = F.transform(F.array(F.struct(F.split("text", "\n").alias("lines"), "removed_lines")), lambda doc: F.array_join(
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(doc["lines"]) - 1), doc["removed_lines"]),
+                    lambda i: F.get(doc["lines"], i)), "\n"))
+    text = F.when(F.size("removed_lines") == 0, F.col("text")).otherwise(F.get(cut, F.lit(0)))
     return marked.select(*(text.alias(c) if c == "text" else F.col(c) for c in columns), "removed_lines")

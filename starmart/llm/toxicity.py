@@ -108,13 +108,11 @@ def fit(documents: DataFrame, grades: DataFrame, sample: int = SAMPLE) -> Model:
     names = sorted(r.feature for r in strong.collect())
     if not names:
         return Model()
-    number_of = {name: i for i, name in enumerate(names)}
-    held = spread_out.join(F.broadcast(spread_out.sparkSession.createDataFrame(pd.DataFrame({"feature": names}))), "feature")
-    pairs = held.select("row", "feature").toPandas()
-    docs = texts.select("row", "grade").toPandas()
-    place = pd.Series(np.arange(len(docs)), index=docs["row"])
-    weights, thresholds = fit_weights(place[pairs["row"]].to_numpy(), pairs["feature"].map(number_of).to_numpy(dtype=int),
-                                      docs["grade"].to_numpy(dtype=int), len(names))
+    numbered = spread_out.sparkSession.createDataFrame(list(enumerate(names)), "number int, feature string")
+    pairs = spread_out.join(F.broadcast(numbered), "feature").select("row", "number").toArrow()
+    docs = texts.select("row", "grade").orderBy("row").toArrow()
+    place = np.searchsorted(docs["row"].to_numpy(), pairs["row"].to_numpy())
+    weights, thresholds = fit_weights(place, pairs["number"].to_numpy(), docs["grade"].to_numpy(), len(names))
     return Model({n: float(w) for n, w in zip(names, weights)}, thresholds)
 
 
