@@ -9,7 +9,7 @@ tables of a folder.  Nothing else in the library imports this package.
 * ``mixing``       a corpus mixed to target weights per source
 * ``packing``      token sequences of fixed length with little padding
 * ``urls``         allow and block rules for web addresses
-* ``secrets``      credentials in text, told apart from copied examples
+* ``credentials``  credentials in text, told apart from copied examples
 * ``quality``      threshold rules on text statistics
 * ``neighbours``   approximate nearest vectors
 * ``licenses``     licence statements in text

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import lines, mixing, packing, simhash, toxicity
+from starmart.llm import credentials, licenses, lines, mixing, neighbours, packing, quality, simhash, toxicity, urls
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,43 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = _table(spark, source_dir, "documents").select("doc_id", "text")
     model = toxicity.fit(documents, abuse_grades(_table(spark, source_dir, "labels")))
     return toxicity.with_severity(documents, model).drop("text")
+
+
+# Which parts of which sites may be used.
+SITE_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the address of each page is allowed, and the site rule that says so."""
+    rules = [urls.site_rule(*r) for r in SITE_RULES] + [urls.host_word_rule(w) for w in urls.BAD_HOST_WORDS]
+    found = urls.judged(_table(spark, source_dir, "pages").select("page_id", "url"), rules)
+    given = F.when(F.col("rank") == 1, F.col("rule"))
+    return found.select("page_id", "host", "path", given.alias("rule"), "verdict", F.col("rule").alias("decided_by"))
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The places of credentials in every document; each document counts as a repository of its source."""
+    texts = _table(spark, source_dir, "documents").select(
+        "doc_id", "text", F.col("source").alias("owner"), F.col("doc_id").alias("repository"))
+    found = credentials.find_secrets(texts)
+    number = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *(number(kind) for kind, *_ in credentials.BASE), F.sha2(credentials.listed(F.col("base")), 256).alias("base_sha256"),
+                        credentials.listed(F.col("spans")).alias("spans"), "live")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts for every document, and whether it passes the quality rules."""
+    found = quality.measured(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                        (~failed & quality.passes()).alias("kept"), *(name for name, *_ in quality.RULES))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return neighbours.nearest(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licences that every document states."""
+    return licenses.scan(_table(spark, source_dir, "documents").select("doc_id", "text")).drop("text")
