@@ -137,7 +137,8 @@ def mix(rows: DataFrame, sources: DataFrame, block: int = BLOCK, seed: int = 0)
     parts = parts.select("source_id", "block", "row",
                          F.greatest(F.col("block") * block - F.col("start"), F.lit(0)).alias("from"),
                          F.least((F.col("block") + 1) * block - F.col("start"), F.col("size")).alias("to"))
-    taken = slots(sources, block, seed).groupBy("source_id", "block").agg(F.count("*").alias("times"))
+    # Saved, because its size cannot be told from the few sources it is made from.
+    taken = saved(slots(sources, block, seed).groupBy("source_id", "block").agg(F.count("*").alias("times")), "slots")
     return parts.join(taken, ["source_id", "block"]).select("row", "from", "to", "times")
 
 
