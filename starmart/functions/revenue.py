@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRICE_TYPE = "decimal(19,4)"
-QUANTITY_TYPE = "decimal(10,0)"
-DISCOUNT_TYPE = "decimal(5,4)"
+# Together 38 digits, 8 of them decimals: any bigint quantity, and prices below 100 million.
+PRICE_TYPE = "decimal(12,4)"
+QUANTITY_TYPE = "decimal(19,0)"
+SHARE_TYPE = "decimal(5,4)"
 TOTAL_TYPE = "decimal(38,2)"
 
 
@@ -37,11 +38,11 @@ def revenue_sum(expr: Column | None = None) -> Column:
 
 
 def exact_line_revenue(price: str = "unit_price", quantity: str = "quantity", discount: str = "discount") -> Column:
-    """Exact decimal revenue of one line (decimal(37,8)); null when any input is null."""
+    """Exact decimal revenue of one line (decimal(38,8)); null when any input is null."""
     return (
         F.col(price).cast(PRICE_TYPE)
         * F.col(quantity).cast(QUANTITY_TYPE)
-        * (F.lit(1).cast("decimal(1,0)") - F.col(discount).cast(DISCOUNT_TYPE))
+        * (F.lit(1).cast("decimal(1,0)") - F.col(discount).cast(SHARE_TYPE)).cast(SHARE_TYPE)
     )
 
 

@@ -78,7 +78,14 @@ def forecast_monthly_revenue(history: DataFrame, horizon: int = 3) -> DataFrame:
     ``history`` has (category_name, month, revenue).  Each category gets a
     linear trend over its month index; the seasonal index of a calendar month
     is the average ratio of actual to trend in that month (1 when unknown).
+    Months without sales after a category's first one count as 0.
     """
+    last = history.agg(F.max("month").alias("last_month"))
+    months = history.groupBy("category_name").agg(F.min("month").alias("first_month")).crossJoin(last).select(
+        F.col("category_name").alias("m_category"),
+        F.explode(F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH"))).alias("m_month"))
+    history = months.join(history, F.col("m_category").eqNullSafe(F.col("category_name")) & (F.col("m_month") == F.col("month")), "left").select(
+        F.col("m_category").alias("category_name"), F.col("m_month").alias("month"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
     h = history.withColumn("t", _month_index(F.col("month")).cast("double"))
     fit = h.groupBy("category_name").agg(
         F.regr_slope("revenue", "t").alias("slope"),
@@ -88,14 +95,13 @@ def forecast_monthly_revenue(history: DataFrame, horizon: int = 3) -> DataFrame:
     )
     trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean"))
     seasonal = (
-        h.join(fit, "category_name", "inner")
+        h.join(fit.withColumnRenamed("category_name", "f_category"), F.col("category_name").eqNullSafe(F.col("f_category")))
         .withColumn("fitted", trend)
         .where(F.col("fitted") > 0)
         .groupBy("category_name", F.month("month").alias("calendar_month"))
         .agg(F.avg(F.col("revenue") / F.col("fitted")).alias("season"))
         .withColumnRenamed("category_name", "s_category")
     )
-    last = history.agg(F.max("month").alias("last_month"))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead")
     future = fit.crossJoin(last).select("*", steps).withColumn(
         "forecast_month", F.add_months(F.col("last_month"), F.col("months_ahead"))

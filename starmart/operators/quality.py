@@ -50,12 +50,12 @@ def reconcile_revenue(order_details: DataFrame, orders: DataFrame) -> DataFrame:
     the staging total adds the per-order sums, the fact total adds them once
     per order row, which is the sum over fact rows without materialising the
     fact.  Both totals come from one aggregation, so the lines are read and
-    shuffled once.  Per-order sums are held as decimal(30,8) and row counts
-    as decimal(5,0), so their product stays exact at scale 8.
+    shuffled once.  Per-order sums are held as decimal(27,8) and row counts
+    as decimal(10,0), so their product stays exact at scale 8.
     """
     per_order = order_details.groupBy("order_id").agg(F.sum(exact_line_revenue()).alias("s"))
     joined = per_order.join(_order_copies(orders), "order_id", "left")
-    fact_part = F.col("s").cast("decimal(30,8)") * F.col("copies").cast("decimal(5,0)")
+    fact_part = F.col("s").cast("decimal(27,8)") * F.col("copies").cast("decimal(10,0)")
     return joined.agg(
         exact_total(F.col("s")).alias("staging_sales_total"),
         exact_total(fact_part).alias("fact_sales_total"),

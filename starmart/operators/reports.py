@@ -32,6 +32,11 @@ def _zero(c: Column) -> Column:
     return F.coalesce(c, F.lit(0.0))
 
 
+def _comparable(revenue: str) -> Column:
+    """Revenue for ranking: sums of the same amounts are equal in whatever order they were added."""
+    return F.round(F.col(revenue), 6)
+
+
 def order_line_stats(order_details: DataFrame) -> DataFrame:
     """Per ``order_id`` of the lines: line count, quantity and revenue (null if none)."""
     return order_details.groupBy("order_id").agg(
@@ -202,9 +207,9 @@ def top_supplier_regions(order_details, orders, products, suppliers, k: int = 10
         .agg(_zero(F.sum("revenue")).alias("revenue"))
         .join(sup, "supplier_id", "inner")
     )
-    top = per_supplier.orderBy(F.col("revenue").desc(), F.col("supplier_id").asc()).limit(k)
+    top = per_supplier.orderBy(_comparable("revenue").desc(), F.col("supplier_id").asc()).limit(k)
     ranked = top.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("revenue").desc(), F.col("supplier_id").asc()))
+        "rank", F.row_number().over(Window.orderBy(_comparable("revenue").desc(), F.col("supplier_id").asc()))
     )
     return ranked.select("rank", "supplier_id", "company_name", "region", "country", "revenue")
 
@@ -216,10 +221,10 @@ def top_customers(order_details, orders, customers, k: int = 10) -> DataFrame:
         .groupBy("customer_id")
         .agg(_zero(F.sum("revenue")).alias("revenue"), F.countDistinct("order_id").alias("orders"))
     )
-    top = figures.orderBy(F.col("revenue").desc(), F.col("customer_id").asc()).limit(k)
+    top = figures.orderBy(_comparable("revenue").desc(), F.col("customer_id").asc()).limit(k)
     names = customers.select("customer_id", "company_name")
     ranked = top.join(names, "customer_id", "left").withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("revenue").desc(), F.col("customer_id").asc()))
+        "rank", F.row_number().over(Window.orderBy(_comparable("revenue").desc(), F.col("customer_id").asc()))
     )
     return ranked.select("rank", "customer_id", "company_name", "revenue", "orders")
 
@@ -263,6 +268,13 @@ def discount_band_revenue(order_details, orders) -> DataFrame:
     )
 
 
+def _with_empty_row(figures: DataFrame) -> DataFrame:
+    """Add a row without lines, so that subtotals of an empty fact still have a grand total."""
+    empty = figures.sparkSession.range(1).select(
+        *[(F.lit(0) if f.name == "lines" else F.lit(None)).cast(f.dataType).alias(f.name) for f in figures.schema.fields])
+    return figures.unionByName(empty)
+
+
 def revenue_rollup_calendar(order_details, orders) -> DataFrame:
     """Subtotals at month, quarter, year and grand-total level.
 
@@ -276,11 +288,11 @@ def revenue_rollup_calendar(order_details, orders) -> DataFrame:
         F.quarter("order_date").alias("quarter"),
         F.month("order_date").alias("month"),
     ).groupBy("year", "quarter", "month").agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
-    rolled = monthly.rollup("year", "quarter", "month").agg(
+    rolled = _with_empty_row(monthly).rollup("year", "quarter", "month").agg(
         _zero(F.sum("revenue")).alias("revenue"),
         F.sum("lines").cast("bigint").alias("lines"),
         F.grouping_id("year", "quarter", "month").alias("gid"),
-    )
+    ).where((F.col("lines") > 0) | (F.col("gid") == 7))
     level = (
         F.when(F.col("gid") == 0, "month").when(F.col("gid") == 1, "quarter").when(F.col("gid") == 3, "year")
         .otherwise("total")
@@ -300,12 +312,12 @@ def revenue_cube_country_category(order_details, orders, customers, products, ca
     cells = per_product.join(dim, "product_id", "left").groupBy("country", "category_name").agg(
         F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")
     )
-    cubed = cells.cube("country", "category_name").agg(
+    cubed = _with_empty_row(cells).cube("country", "category_name").agg(
         _zero(F.sum("revenue")).alias("revenue"),
         F.sum("lines").cast("bigint").alias("lines"),
         F.grouping("country").alias("g_country"),
         F.grouping("category_name").alias("g_category"),
-    )
+    ).where((F.col("lines") > 0) | ((F.col("g_country") == 1) & (F.col("g_category") == 1)))
     return cubed.select(
         (F.col("g_country") == 1).alias("all_countries"),
         (F.col("g_category") == 1).alias("all_categories"),
@@ -329,7 +341,7 @@ def top_products_per_category(order_details, orders, products, categories, k: in
     per_cat = per_product.join(dim, "product_id", "left").groupBy("category_name", "product_id").agg(
         _zero(F.sum("revenue")).alias("revenue")
     )
-    w = Window.partitionBy("category_name").orderBy(F.col("revenue").desc(), F.col("product_id").asc())
+    w = Window.partitionBy("category_name").orderBy(_comparable("revenue").desc(), F.col("product_id").asc())
     return (
         per_cat.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
@@ -418,7 +430,11 @@ def customer_cohort_retention(orders) -> DataFrame:
 
 
 def employee_sales_rank(employees, order_details, orders) -> DataFrame:
-    """Every employee ranked by revenue within their title (ties share a rank)."""
+    """Every employee ranked by revenue within their title (ties share a rank).
+
+    Employees are first counted per amount.  Amounts fall into bands of equal
+    width, so a title is ranked band by band and never sorted whole.
+    """
     per_employee = (
         orders_with_lines(order_details, orders.where(F.col("employee_id").isNotNull()), "employee_id")
         .groupBy("employee_id")
@@ -427,8 +443,25 @@ def employee_sales_rank(employees, order_details, orders) -> DataFrame:
     rows = employees.select("employee_id", "title").join(per_employee, "employee_id", "left").withColumn(
         "revenue", _zero(F.col("revenue"))
     )
-    w = Window.partitionBy("title").orderBy(F.col("revenue").desc())
-    return rows.withColumn("title_rank", F.rank().over(w)).select("employee_id", "title", "revenue", "title_rank")
+    rows = rows.withColumn("amount", _comparable("revenue")).withColumn("band", F.floor(F.col("amount") / RANK_BAND))
+    amounts = rows.groupBy("title", "band", "amount").agg(F.count(F.lit(1)).alias("n"))
+    higher = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    bands = amounts.groupBy("title", "band").agg(F.sum("n").alias("n")).select(
+        F.col("title").alias("b_title"), F.col("band").alias("b_band"),
+        _count(F.sum("n").over(higher("title").orderBy(F.col("band").desc()))).alias("above"))
+    ranks = amounts.join(bands, F.col("title").eqNullSafe(F.col("b_title")) & (F.col("band") == F.col("b_band"))).select(
+        "b_title", F.col("amount").alias("b_amount"),
+        (F.col("above") + _count(F.sum("n").over(higher("title", "band").orderBy(F.col("amount").desc()))) + 1).cast("int").alias("title_rank"))
+    return rows.join(ranks, F.col("title").eqNullSafe(F.col("b_title")) & (F.col("amount") == F.col("b_amount"))).select(
+        "employee_id", "title", "revenue", "title_rank")
+
+
+# Width of the revenue bands that a title is ranked in.
+RANK_BAND = 1000.0
+
+
+def _count(c: Column) -> Column:
+    return F.coalesce(c, F.lit(0))
 
 
 def order_totals(order_details, orders) -> DataFrame:

@@ -66,6 +66,9 @@ def revenue_by(star: dict[str, DataFrame], group_by: list[str], filters: dict |
     rows = star["fact_sales"].groupBy(*keys).agg(
         F.sum(line_revenue()).alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
+    # Keys get names of their own, because dimensions have columns of the same names.
+    rows = rows.withColumnsRenamed({k: f"__f_{k}" for k in keys if k not in fact_cols}).withColumns(
+        {f"__f_{k}": F.col(k) for k in keys if k in fact_cols})
     names = [c for _, c in map(_split, attrs)]
     out_name = {a: (c if names.count(c) == 1 else _alias(a)) for a, (_, c) in zip(attrs, map(_split, attrs))}
     for d in sorted(needed, key=lambda x: DIMENSION_LINKS[x][2] is not None):
@@ -80,7 +83,7 @@ def revenue_by(star: dict[str, DataFrame], group_by: list[str], filters: dict |
             # The supplier key arrives with the product attributes.
             left_key = F.col(out_name.get("dim_products.supplier_id", "__dim_products_supplier_id"))
         else:
-            left_key = F.col(fact_key)
+            left_key = F.col(f"__f_{fact_key}")
         rows = rows.join(side, left_key == F.col(f"__k_{d}"), "left").drop(f"__k_{d}")
     conditions = []
     for attr, value in filters.items():
@@ -92,3 +95,27 @@ def revenue_by(star: dict[str, DataFrame], group_by: list[str], filters: dict |
     return rows.groupBy(*groups).agg(
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"), F.sum("lines").cast("bigint").alias("lines")
     )
+
+
+def revenue_by_any_attribute(star: dict[str, DataFrame]) -> DataFrame:
+    """Revenue and lines for each value of each column of each dimension.
+
+    Lines are added up per key first, so each dimension joins one row per key
+    before its rows are spread over their attributes.
+    """
+    parts = []
+    for dimension, (fact_key, key, via) in DIMENSION_LINKS.items():
+        fact_key = DIMENSION_LINKS[via][0] if via else fact_key
+        rows = star["fact_sales"].groupBy(F.col(fact_key).alias("__key")).agg(
+            F.sum(line_revenue()).alias("revenue"), F.count(F.lit(1)).alias("lines"))
+        if via:
+            middle = star[via].select(F.col(DIMENSION_LINKS[via][1]).alias("__via"), F.col(key).alias("__next"))
+            rows = rows.join(middle, F.col("__key") == F.col("__via"), "left").select(F.col("__next").alias("__key"), "revenue", "lines")
+        side = star[dimension]
+        values = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(f"__a_{c}").cast("string").alias("value")) for c in side.columns])
+        side = side.toDF(*[f"__a_{c}" for c in side.columns])
+        joined = rows.join(side, F.col("__key") == F.col(f"__a_{key}"), "left")
+        parts.append(joined.select(F.lit(dimension).alias("dimension"), F.explode(values).alias("x"), "revenue", "lines")
+                     .groupBy("dimension", "x.attribute", "x.value")
+                     .agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"), F.sum("lines").alias("lines")))
+    return reduce(DataFrame.unionByName, parts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators import mart as M
 from starmart.sources.tables import read_source
@@ -41,3 +42,11 @@ def dim_date_from_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact: every order line paired with every order row of its order."""
     return M.fact_sales(read_source(spark, source_dir, "order_details"), read_source(spark, source_dir, "orders"))
+
+
+def order_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar dimension with the number of different orders of each day, so that days without any show up."""
+    orders = read_source(spark, source_dir, "orders").groupBy(F.col("order_date").alias("full_date")).agg(
+        F.count_distinct("order_id").alias("orders"))
+    days = M.dim_date(spark).join(orders, "full_date", "left").withColumn("orders", F.coalesce("orders", F.lit(0)))
+    return days.withColumn("has_orders", F.col("orders") > 0).select(*M.CALENDAR_COLUMNS, "has_orders", "orders")

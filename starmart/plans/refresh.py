@@ -24,7 +24,7 @@ from starmart.operators import stage_records as SR
 from starmart.schemas import TABLES
 from starmart.session import ensure_checkpoint_dir, run_concurrently, run_dir
 from starmart.sources.jdbc import JdbcSource, extract_tables
-from starmart.sources.stage import conform_to_schema, read_staged_csv, spread, stage_tables
+from starmart.sources.stage import conform_to_schema, read_staged_csv, stage_tables
 from starmart.sources.tables import read_source, read_staged_records
 from starmart.sources.warehouse import Warehouse
 
@@ -34,7 +34,7 @@ MART_TABLES = [
 REPORT_COLUMNS = "check_name string, failures bigint, passed boolean"
 
 
-class MartValidationError(RuntimeError):
+class MartValidationError(ValueError):
     """The mart failed validation; ``report`` holds the written report."""
 
     def __init__(self, message: str, report: DataFrame):
@@ -63,7 +63,7 @@ def extract_and_stage(spark: SparkSession, source, stage_dir: str, parallel: int
 
 def load_table_from_stage(spark: SparkSession, wh: Warehouse, stage_dir: str, table: str) -> None:
     """Truncate ``stg_<table>`` and load it from the table's stage folder."""
-    raw = spread(read_staged_csv(spark, f"{stage_dir}/{table}", table))
+    raw = read_staged_csv(spark, f"{stage_dir}/{table}", table)
     wh.truncate_and_load(conform_to_schema(raw, table), table)
 
 
@@ -241,12 +241,9 @@ def repair_double_load(spark: SparkSession, source_dir: str, work_dir: str | Non
     ensure_checkpoint_dir(spark)
     work_dir = work_dir or run_dir(spark, "repair")
     wh = Warehouse(spark, f"{work_dir}/warehouse", f"starmart_{uuid.uuid4().hex[:10]}")
-    wh.create_staging_tables(["orders"])
-    wh.truncate_and_load(read_source(spark, source_dir, "orders"), "orders")
-    # The repaired rows are checkpointed before they overwrite the table they come from.
-    repaired = Q.deduplicate(wh.table("stg_orders")).checkpoint()
-    wh.truncate_and_load(repaired, "orders")
-    orders, lines = wh.table("stg_orders"), read_source(spark, source_dir, "order_details")
+    # The repaired rows become a new version, so a stop midway leaves the orders as they were.
+    wh.replace_table(Q.deduplicate(read_source(spark, source_dir, "orders")), "repaired_orders")
+    orders, lines = wh.table("repaired_orders"), read_source(spark, source_dir, "order_details")
     wh.replace_table(M.fact_sales(lines, orders), "fact_sales")
     wh.replace_table(
         M.dim_products(read_source(spark, source_dir, "products"), read_source(spark, source_dir, "categories")),
@@ -311,3 +308,46 @@ def load_staged_records(spark: SparkSession, source_dir: str, work_dir: str | No
     wh.replace_table(reduce(DataFrame.unionByName, quarantine), "stage_quarantine")
     assessed_all = reduce(DataFrame.unionByName, [spark.read.parquet(p).select(*SR.ASSESSED_COLUMNS) for p in paths])
     return SR.load_counts(assessed_all)
+
+
+# Foreign keys of the fact: (column, dimension, key of the dimension).
+FACT_KEYS = (
+    ("customer_id", "dim_customers", "customer_id"), ("employee_id", "dim_employees", "employee_id"),
+    ("shipper_id", "dim_shippers", "shipper_id"), ("product_id", "dim_products", "product_id"), ("order_date", "dim_date", "full_date"),
+)
+
+
+def whole_mart_report(order_details: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
+    """Row counts, every foreign key of the fact and revenue totals: one row per check."""
+    fact = star["fact_sales"]
+    count = lambda df: df.agg(F.count(F.lit(1)).alias("n"))
+    parts = [count(fact).crossJoin(count(order_details).withColumnRenamed("n", "m")).select(
+        F.lit("row_count").alias("check_name"), F.abs(F.col("n") - F.col("m")).alias("failures"))]
+    for key, dimension, parent_key in FACT_KEYS:
+        orphans = Q.orphan_keys(fact, star[dimension], key, parent_key)
+        parts.append(count(orphans).select(F.lit(key).alias("check_name"), F.col("n").alias("failures")))
+    totals = Q.reconcile_revenue_from_fact(order_details, fact)
+    parts.append(totals.select(F.lit("revenue_totals").alias("check_name"), F.when(
+        F.col("staging_sales_total") == F.col("fact_sales_total"), 0).otherwise(1).cast("bigint").alias("failures")))
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
+
+
+def validate_whole_mart(spark: SparkSession, source_dir: str, work_dir: str | None = None, fail: bool = True) -> DataFrame:
+    """Build the mart from the sources and fail unless counts, all foreign keys and revenue agree.
+
+    The report is written before the run fails.
+    """
+    work_dir = work_dir or run_dir(spark, "validate-whole")
+    wh = Warehouse(spark, f"{work_dir}/warehouse", f"starmart_{uuid.uuid4().hex[:10]}")
+    staging = {t: read_source(spark, source_dir, t) for t in TABLES}
+    build_star_schema_into(spark, wh, staging)
+    wh.replace_table(whole_mart_report(staging["order_details"], {n: wh.table(n) for n in MART_TABLES}), "validation_report")
+    written = wh.table("validation_report")
+    if fail:
+        gate(written.collect(), written)
+    return written
+
+
+def validate_whole_mart_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The report of ``validate_whole_mart``, also when its checks fail the run."""
+    return _report_even_if_failed(lambda: validate_whole_mart(spark, source_dir))

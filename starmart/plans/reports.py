@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators import mart as M
 from starmart.operators import reports as R
+from starmart.operators.slice import revenue_by_any_attribute as slice_by_any_attribute
+from starmart.schemas import TABLES
 from starmart.sources.tables import read_source
 
 
@@ -192,3 +195,10 @@ def freight_by_shipper_country(spark: SparkSession, source_dir: str) -> DataFram
 def discontinued_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue still booked on discontinued products, per category and order year."""
     return R.discontinued_product_sales(*_t(spark, source_dir, "order_details", "orders", "products", "categories"))
+
+
+def revenue_by_any_attribute(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and lines by every attribute of every dimension; the calendar covers all order dates."""
+    staging = {t: read_source(spark, source_dir, t) for t in TABLES}
+    star = M.build_mart(spark, staging) | {"dim_date": M.dim_date_from_data(staging["orders"])}
+    return slice_by_any_attribute(star)

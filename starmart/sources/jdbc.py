@@ -34,7 +34,9 @@ class JdbcSource:
     url: str
     properties: dict = field(default_factory=dict)
     partition_columns: dict = field(default_factory=lambda: dict(DEFAULT_PARTITION_COLUMNS))
+    # At least so many ranges, and more where one would hold over ``rows_per_range`` rows.
     num_partitions: int = 8
+    rows_per_range: int = 1_000_000
     table_names: dict = field(default_factory=dict)
     identifier_quote: str = '"'
     text_partition_columns: dict = field(default_factory=lambda: dict(DEFAULT_TEXT_PARTITION_COLUMNS))
@@ -45,9 +47,9 @@ class JdbcSource:
 
 def _bounds(spark: SparkSession, source: JdbcSource, table: str, column: str):
     q = source.identifier_quote
-    query = f"(SELECT MIN({q}{column}{q}) AS lo, MAX({q}{column}{q}) AS hi FROM {source.table_name(table)}) b"
+    query = f"(SELECT MIN({q}{column}{q}) AS lo, MAX({q}{column}{q}) AS hi, COUNT(*) AS n FROM {source.table_name(table)}) b"
     row = spark.read.jdbc(source.url, query, properties=source.properties).first()
-    return (row[0], row[1]) if row is not None else (None, None)
+    return (row[0], row[1], row[2]) if row is not None else (None, None, 0)
 
 
 def text_range_predicates(column: str, parts: int, quote: str = '"') -> list[str]:
@@ -74,16 +76,21 @@ def extract_table(spark: SparkSession, source: JdbcSource, table: str) -> DataFr
         return spark.read.jdbc(source.url, name, predicates=preds, properties=source.properties)
     column = source.partition_columns.get(table)
     if column and source.num_partitions > 1:
-        lo, hi = _bounds(spark, source, table, column)
+        lo, hi, rows = _bounds(spark, source, table, column)
         if lo is not None and hi is not None and hi > lo:
             q = source.identifier_quote
             return spark.read.jdbc(
                 source.url, name, column=f"{q}{column}{q}", lowerBound=int(lo), upperBound=int(hi) + 1,
-                numPartitions=source.num_partitions, properties=source.properties,
+                numPartitions=max(source.num_partitions, -(-int(rows) // source.rows_per_range)), properties=source.properties,
             )
     return spark.read.jdbc(source.url, name, properties=source.properties)
 
 
 def extract_tables(spark: SparkSession, source: JdbcSource, tables: list[str]) -> dict[str, DataFrame]:
-    """Snapshots of several tables, each read in parallel where it has a key to split on."""
+    """Snapshots of several tables, each read in parallel where it has a key to split on.
+
+    Ranges are read over separate connections.  Rows whose key changes while
+    they are read can be missed or read twice, so read from a database at
+    rest, or from a replica that is.
+    """
     return {t: extract_table(spark, source, t) for t in tables}

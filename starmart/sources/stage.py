@@ -35,6 +35,9 @@ CSV_WRITE_OPTIONS = {
     "compression": "gzip",
 }
 
+# A compressed file is read by one task, so its number of records is bounded.
+RECORDS_PER_FILE = 500_000
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -64,6 +67,7 @@ def export_csv(df: DataFrame, path: str, compression: str | None = "gzip") -> in
         options["compression"] = compression
     else:
         options.pop("compression")
+    options["maxRecordsPerFile"] = str(RECORDS_PER_FILE)
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**options).csv(path)
     return int(obs.get["rows"])
 
@@ -114,14 +118,3 @@ def conform_to_schema(df: DataFrame, table: str) -> DataFrame:
         )
         out.append(F.when(code != 0, F.raise_error(message)).otherwise(typed).cast(f.dataType).alias(name))
     return converted.select(*out)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the input has fewer partitions than cores.
-
-    Compressed multi-line CSV files are read one task per file; a stage with
-    a few large files would otherwise convert each file on a single core.  A
-    stage with at least as many files as cores is left alone (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

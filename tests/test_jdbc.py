@@ -66,7 +66,7 @@ def test_text_keys_are_read_in_covering_ranges(spark):
     url = f"jdbc:derby:memory:txt{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     # Invented codes, including lower case, digits, a blank-led code and a null.
-    codes = ["ALFKI", "BONAP", "MMMMM", "ZZZZZ", "abcde", "12345", " QUIC", None, "NNNNN", "A"]
+    codes = ["QAAAA", "QBBBB", "MMMMM", "ZZZZZ", "abcde", "12345", " QUIC", None, "NNNNN", "A"]
     rows = spark.createDataFrame([(c, f"Company {i}") for i, c in enumerate(codes)], "customer_id string, company_name string")
     rows.where("customer_id IS NOT NULL").write.option("createTableColumnTypes", "customer_id VARCHAR(5)").jdbc(
         url, "CUSTOMERS", properties=props

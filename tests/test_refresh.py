@@ -42,8 +42,8 @@ def test_stage_files_are_gzip_csv_with_header(spark, sf0001, work_dir):
     text = gzip.open(parts[0], "rt", encoding="utf-8").read()
     assert text.splitlines()[0] == "category_id,category_name,description,picture"
     assert binary_columns("categories") == ["picture"]
-    # binary is lower-case hex
-    assert any(c in text for c in "abcdef") and not any(f",{c}" in text for c in "ABCDEF" if False)
+    pictures = [r.picture.hex() for r in read_source(spark, sf0001, "categories").collect() if r.picture]
+    assert pictures and all(f",{p}" in text for p in pictures)
 
 
 @pytest.mark.parametrize("column,value", [

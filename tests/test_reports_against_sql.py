@@ -8,13 +8,6 @@ from tests.oracle import compare_with_sql
 
 
 def _job(name):
-    special = {
-        "validate_mart": refresh.validate_mart_report,
-        "full_refresh": refresh.full_refresh_report,
-        "repair_double_load": refresh.repair_double_load_report,
-    }
-    if name in special:
-        return special[name]
     for mod in (mart, reports, checks, stage, refresh):
         fn = getattr(mod, name, None)
         if fn is not None:
