@@ -317,19 +317,31 @@ FACT_KEYS = (
 )
 
 
+def _count(df: DataFrame) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("n"))
+
+
+def total_checks(order_details: DataFrame, fact: DataFrame) -> list[DataFrame]:
+    """Row count and exact revenue of the fact against the staged lines: one row each."""
+    rows = _count(fact).crossJoin(_count(order_details).withColumnRenamed("n", "m"))
+    totals = Q.reconcile_revenue_from_fact(order_details, fact)
+    return [
+        rows.select(F.lit("row_count").alias("check_name"), F.abs(F.col("n") - F.col("m")).alias("failures")),
+        totals.select(F.lit("revenue_totals").alias("check_name"), F.when(
+            F.col("staging_sales_total") == F.col("fact_sales_total"), 0).otherwise(1).cast("bigint").alias("failures")),
+    ]
+
+
+def foreign_key_checks(star: dict[str, DataFrame]) -> list[DataFrame]:
+    """Distinct orphan keys of each foreign key of the fact: one row each."""
+    return [_count(Q.orphan_keys(star["fact_sales"], star[dimension], key, parent_key))
+            .select(F.lit(key).alias("check_name"), F.col("n").alias("failures")) for key, dimension, parent_key in FACT_KEYS]
+
+
 def whole_mart_report(order_details: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
     """Row counts, every foreign key of the fact and revenue totals: one row per check."""
-    fact = star["fact_sales"]
-    count = lambda df: df.agg(F.count(F.lit(1)).alias("n"))
-    parts = [count(fact).crossJoin(count(order_details).withColumnRenamed("n", "m")).select(
-        F.lit("row_count").alias("check_name"), F.abs(F.col("n") - F.col("m")).alias("failures"))]
-    for key, dimension, parent_key in FACT_KEYS:
-        orphans = Q.orphan_keys(fact, star[dimension], key, parent_key)
-        parts.append(count(orphans).select(F.lit(key).alias("check_name"), F.col("n").alias("failures")))
-    totals = Q.reconcile_revenue_from_fact(order_details, fact)
-    parts.append(totals.select(F.lit("revenue_totals").alias("check_name"), F.when(
-        F.col("staging_sales_total") == F.col("fact_sales_total"), 0).otherwise(1).cast("bigint").alias("failures")))
-    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
+    rows, totals = total_checks(order_details, star["fact_sales"])
+    return reduce(DataFrame.unionByName, [rows, *foreign_key_checks(star), totals]).withColumn("passed", F.col("failures") == 0)
 
 
 def validate_whole_mart(spark: SparkSession, source_dir: str, work_dir: str | None = None, fail: bool = True) -> DataFrame:

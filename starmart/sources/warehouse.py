@@ -50,11 +50,20 @@ class Warehouse:
 
     def replace_table(self, df: DataFrame, name: str) -> str:
         """Materialise ``df`` as a new version of ``name``; return the version's path."""
+        path = self.write_version(df, name)
+        self.point_to(name, path)
+        return path
+
+    def write_version(self, df: DataFrame, name: str) -> str:
+        """Write ``df`` as a version of ``name`` that readers do not see yet; return its path."""
         path = f"{self.root}/tables/{name}/v-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def point_to(self, name: str, path: str) -> None:
+        """Let readers of ``name`` see the version at ``path``."""
         self.create_database()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM parquet.`{path}`")
-        return path
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
