@@ -531,3 +531,26 @@ def discontinued_product_sales(order_details, orders, products, categories) -> D
         .groupBy("category_name", "year")
         .agg(*_sum_figures(F.countDistinct("product_id").alias("products")))
     )
+
+
+def products_bought_together(order_details: DataFrame, orders: DataFrame, most: int = 5) -> DataFrame:
+    """For each product the ``most`` products that share the most orders with it; ties go to the lower id.
+
+    An order names each of its products once, and each pair once, so no order
+    gives more pairs than the catalogue has.  Pairs are counted before they
+    are shuffled, and only the best of each product reach the ranking.
+    """
+    held = (order_details.where("product_id is not null").select("order_id", "product_id").distinct()
+            .join(orders.select("order_id"), "order_id", "left_semi"))
+    other = held.select("order_id", F.col("product_id").alias("companion_id"))
+    pairs = (held.join(other, "order_id").where("product_id < companion_id")
+             .groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("orders_together")))
+    both = F.array(F.struct(F.col("product_id").alias("a"), F.col("companion_id").alias("b")),
+                   F.struct(F.col("companion_id").alias("a"), F.col("product_id").alias("b")))
+    each = pairs.select(F.explode(both).alias("x"), "orders_together").select(
+        F.col("x.a").alias("product_id"), F.col("x.b").alias("companion_id"), "orders_together")
+    order = Window.partitionBy("product_id").orderBy(F.col("orders_together").desc(), "companion_id")
+    best = each.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    totals = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    return best.join(totals, "product_id").select(
+        "product_id", "rank", "companion_id", "orders_together", (F.col("orders_together") / F.col("orders")).alias("share"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starmart.operators import mart as M
 from starmart.operators import quality as Q
 from starmart.operators import stage_records as SR
+from starmart.operators.changes import unequal_rows
 from starmart.schemas import TABLES
 from starmart.session import ensure_checkpoint_dir, run_concurrently, run_dir
 from starmart.sources.jdbc import JdbcSource, extract_tables
@@ -192,12 +193,17 @@ def load_staging_from_stage(spark: SparkSession, source_dir: str, work_dir: str
     """Stage the sources, then truncate and load each typed staging table from the stage."""
     work_dir = work_dir or run_dir(spark, "load")
     wh = Warehouse(spark, f"{work_dir}/warehouse", f"starmart_{uuid.uuid4().hex[:10]}")
-    extract_and_stage(spark, source_dir, f"{work_dir}/stage")
-    wh.create_staging_tables()
-    run_concurrently([lambda t=t: load_table_from_stage(spark, wh, f"{work_dir}/stage", t) for t in TABLES], 4)
+    load_sources_into(wh, source_dir, f"{work_dir}/stage")
     return _row_counts(spark, wh, [f"stg_{t}" for t in TABLES], "rows_loaded")
 
 
+def load_sources_into(wh: Warehouse, source, stage_dir: str) -> None:
+    """Stage the sources in ``stage_dir`` and load all typed staging tables of ``wh`` from there."""
+    extract_and_stage(wh.spark, source, stage_dir)
+    wh.create_staging_tables()
+    run_concurrently([lambda t=t: load_table_from_stage(wh.spark, wh, stage_dir, t) for t in TABLES], 4)
+
+
 def _row_counts(spark: SparkSession, wh: Warehouse, names: list[str], count_name: str = "row_count") -> DataFrame:
     parts = [wh.table(n).agg(F.count(F.lit(1)).alias(count_name)).select(F.lit(n).alias("table_name"), count_name)
              for n in names]
@@ -291,7 +297,12 @@ def load_staged_records(spark: SparkSession, source_dir: str, work_dir: str | No
     quarantine and the counts are all read from that written outcome.
     """
     work_dir = work_dir or run_dir(spark, "stage-load")
-    wh = Warehouse(spark, f"{work_dir}/warehouse", database or f"starmart_{uuid.uuid4().hex[:10]}")
+    return load_records_into(Warehouse(spark, f"{work_dir}/warehouse", database or f"starmart_{uuid.uuid4().hex[:10]}"), source_dir, work_dir)
+
+
+def load_records_into(wh: Warehouse, source_dir: str, work_dir: str) -> DataFrame:
+    """``load_staged_records`` into the tables of ``wh``."""
+    spark = wh.spark
     wh.create_staging_tables()
     records = read_staged_records(spark, source_dir)
 
@@ -351,8 +362,12 @@ def validate_whole_mart(spark: SparkSession, source_dir: str, work_dir: str | No
     """
     work_dir = work_dir or run_dir(spark, "validate-whole")
     wh = Warehouse(spark, f"{work_dir}/warehouse", f"starmart_{uuid.uuid4().hex[:10]}")
-    staging = {t: read_source(spark, source_dir, t) for t in TABLES}
-    build_star_schema_into(spark, wh, staging)
+    return build_and_validate(wh, {t: read_source(spark, source_dir, t) for t in TABLES}, fail)
+
+
+def build_and_validate(wh: Warehouse, staging: dict[str, DataFrame], fail: bool = True) -> DataFrame:
+    """Replace the mart with one built from ``staging``, write the report of all checks, then gate."""
+    build_star_schema_into(wh.spark, wh, staging)
     wh.replace_table(whole_mart_report(staging["order_details"], {n: wh.table(n) for n in MART_TABLES}), "validation_report")
     written = wh.table("validation_report")
     if fail:
@@ -363,3 +378,28 @@ def validate_whole_mart(spark: SparkSession, source_dir: str, work_dir: str | No
 def validate_whole_mart_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The report of ``validate_whole_mart``, also when its checks fail the run."""
     return _report_even_if_failed(lambda: validate_whole_mart(spark, source_dir))
+
+
+def refresh_from_landed_stage(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                              database: str | None = None, fail: bool = True) -> DataFrame:
+    """Build and validate a whole mart from the good records of a landed stage; bad ones go to the quarantine."""
+    work_dir = work_dir or run_dir(spark, "landed-refresh")
+    wh = Warehouse(spark, f"{work_dir}/warehouse", database or f"starmart_{uuid.uuid4().hex[:10]}")
+    load_records_into(wh, source_dir, work_dir)
+    return build_and_validate(wh, wh.staging(), fail)
+
+
+def refresh_from_landed_stage_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The report of ``refresh_from_landed_stage``, also when its checks fail the run."""
+    return _report_even_if_failed(lambda: refresh_from_landed_stage(spark, source_dir))
+
+
+def staging_vs_source_diff(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load staging from the sources and list every row that both do not hold equally often."""
+    work_dir = work_dir or run_dir(spark, "staging-diff")
+    wh = Warehouse(spark, f"{work_dir}/warehouse", f"starmart_{uuid.uuid4().hex[:10]}")
+    load_sources_into(wh, source_dir, f"{work_dir}/stage")
+    found = [unequal_rows(read_source(spark, source_dir, t), wh.table(f"stg_{t}")).select(
+        F.lit(t).alias("table_name"), F.col("key").cast("string").alias("key_value"), "record",
+        F.col("before").alias("source_count"), F.col("after").alias("staging_count")) for t in TABLES]
+    return reduce(DataFrame.unionByName, found)

@@ -202,3 +202,8 @@ def revenue_by_any_attribute(spark: SparkSession, source_dir: str) -> DataFrame:
     staging = {t: read_source(spark, source_dir, t) for t in TABLES}
     star = M.build_mart(spark, staging) | {"dim_date": M.dim_date_from_data(staging["orders"])}
     return slice_by_any_attribute(star)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each product, the five products most often in the same orders."""
+    return R.products_bought_together(*_t(spark, source_dir, "order_details", "orders"))

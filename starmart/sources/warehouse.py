@@ -65,6 +65,11 @@ class Warehouse:
         self.create_database()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM parquet.`{path}`")
 
+    def point_staging_to(self, table: str, path: str) -> None:
+        """Let ``stg_<table>`` hold the rows of the version at ``path``."""
+        self.spark.sql(f"ALTER TABLE {self.qualified('stg_' + table)} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(self.qualified(f"stg_{table}"))
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
