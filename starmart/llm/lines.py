@@ -10,6 +10,7 @@ where the gap is and one that does not:
 Lines are never paired with all others that share a key: only the earliest of
 each kind counts.  Before that, equal lines are made one, and lines that share
 neither half with another are set aside, because one edit leaves a half alone.
+Short lines go only if they are equal: one word is too much of them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.tables import saved
 
-# Shorter lines, such as headings and by-lines, are left alone.
+# In shorter lines, such as headings and by-lines, another word makes another line: only equal ones repeat.
 MIN_WORDS = 10
 LINE = ["line_a", "line_b"]
 DOC = ["id", "digest"]
@@ -31,25 +32,33 @@ def _keyed(documents: DataFrame) -> DataFrame:
     return documents.withColumns({"id": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "digest": F.xxhash64("text")})
 
 
+def _filled(line: Column) -> Column:
+    """Whether a line has more than white space; blank lines only part paragraphs."""
+    return F.ltrim(line, F.lit(" \t\v\f\r")) != ""
+
+
 def _long(line: Column, min_words: int) -> Column:
     """Whether a line has at least ``min_words`` words, which single spaces separate."""
     return F.substring_index(line, " ", min_words - 1) != line
 
 
-def _lines(documents: DataFrame, min_words: int) -> DataFrame:
-    """The lines that count: DOC, line number, ``plain`` text and its two hashes."""
+def _lines(documents: DataFrame) -> DataFrame:
+    """All lines but blank ones: DOC, line number, ``plain`` text and its two hashes."""
     lines = _keyed(documents.select("doc_id", "text")).select(*DOC, F.posexplode(F.split("text", "\n")).alias("line", "plain"))
-    return lines.where(_long(F.col("plain"), min_words)).withColumns({"line_a": F.xxhash64("plain"), "line_b": F.xxhash64(F.lit(1), "plain")})
+    return lines.where(_filled(F.col("plain"))).withColumns({"line_a": F.xxhash64("plain"), "line_b": F.xxhash64(F.lit(1), "plain")})
 
 
-def _halves() -> list[Column]:
-    """Hashes of the first and last half: for the line's own number of words, and as if it had one word less."""
+def _halves(min_words: int) -> list[Column]:
+    """Hashes of the first and last half: for the line's own number of words, and as if it had one word less.
+
+    They are null for lines of fewer than ``min_words`` words.
+    """
     halves = []
     for length in ("words", "words - 1"):
         half = f"cast(floor(({length}) / 2) as int)"
         halves += [F.expr(f"xxhash64(0, {length}, substring_index(plain, ' ', {half}))"),
                    F.expr(f"xxhash64(1, {length}, substring_index(plain, ' ', {half} - ({length})))")]
-    return [half.alias(f"half_{i}") for i, half in enumerate(halves)]
+    return [F.when(F.col("words") >= min_words, half).alias(f"half_{i}") for i, half in enumerate(halves)]
 
 
 def _keys(words: Column) -> Column:
@@ -91,17 +100,18 @@ def _near(a: Column, b: Column) -> Column:
 
 
 def near_repeats(documents: DataFrame, different: DataFrame, min_words: int) -> DataFrame:
-    """(line_a, line_b) of each different line that is near an earlier one.
+    """(line_a, line_b) of each different line that is near an earlier one, both of at least ``min_words`` words.
 
     ``different`` has a row per different line: its hashes, its ``first``
-    place in the corpus and the hashes of its halves.
+    place in the corpus and the hashes of its halves, null for short lines.
     """
+    different = different.where("first.half_0 is not null")
     halves = different.select(*LINE, F.explode(F.array(*(f"first.half_{i}" for i in range(4)))).alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
     places = [*DOC, "line"]
     candidates = (different.join(halves.join(shared, "half").select(*LINE).distinct(), LINE, "left_semi")
                   .select(*(f"first.{c}" for c in places)))
-    texts = _lines(documents, min_words).join(candidates, places, "left_semi").dropDuplicates(places)
+    texts = _lines(documents).where(_long(F.col("plain"), min_words)).join(candidates, places, "left_semi").dropDuplicates(places)
     # Sorted partitions are numbered in order, so a smaller rank is an earlier line.
     candidates = saved(texts.orderBy(*places).select(F.monotonically_increasing_id().alias("rank"), *LINE, "plain"), "lines")
 
@@ -121,24 +131,24 @@ def near_repeats(documents: DataFrame, different: DataFrame, min_words: int) ->
 def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents (doc_id, text, ...) without lines that repeat an earlier one; adds ``removed_lines``.
 
-    A line goes if an earlier line of the corpus is equal to it or one word
-    away; earlier means a smaller doc_id (null last) or further up in the same
-    text.  Words are what single spaces separate, and lines of fewer than
-    ``min_words`` words stay.  ``removed_lines`` lists the numbers of removed
-    lines, from 0.  Null text stays null.  Rows equal in doc_id and text are
+    A line goes if an earlier line of the corpus is equal to it, or one word
+    away where both have at least ``min_words`` words; earlier means a smaller
+    doc_id (null last) or further up in the same text.  Words are what single
+    spaces separate.  Blank lines stay.  ``removed_lines`` lists the numbers of
+    removed lines, from 0.  Null text stays null.  Rows equal in doc_id and text are
     one document and keep the same lines.  Other columns are kept.
     """
     words = F.length("plain") - F.length(F.replace("plain", F.lit(" "), F.lit(""))) + 1
-    different = _lines(documents, min_words).withColumn("words", words).select(*LINE, F.struct(*DOC, "line", *_halves()).alias("first"))
+    different = _lines(documents).withColumn("words", words).select(*LINE, F.struct(*DOC, "line", *_halves(min_words)).alias("first"))
     different = saved(different.groupBy(*LINE).agg(F.min("first").alias("first")), "lines")
     kept = different.join(near_repeats(documents, different, min_words), LINE, "left_anti")
     kept = kept.groupBy(*(F.col(f"first.{c}").alias(f"_{c}") for c in DOC)).agg(F.collect_list("first.line").alias("_kept"))
 
     none = F.array().cast("array<int>")
     columns = [c for c in documents.columns if c != "removed_lines"]
-    long = F.array_compact(F.transform(F.split("text", "\n"), lambda line, i: F.when(_long(line, min_words), i)))
+    filled = F.array_compact(F.transform(F.split("text", "\n"), lambda line, i: F.when(_filled(line), i)))
     marked = (_keyed(documents.select(*columns)).join(kept, [F.col(c) == F.col(f"_{c}") for c in DOC], "left")
-              .withColumn("removed_lines", F.coalesce(F.array_except(long, F.coalesce("_kept", none)), none)))
+              .withColumn("removed_lines", F.coalesce(F.array_except(filled, F.coalesce("_kept", none)), none)))
     cut = F.transform(F.array(F.struct(F.split("text", "\n").alias("lines"), "removed_lines")), lambda doc: F.array_join(
         F.transform(F.array_except(F.sequence(F.lit(0), F.size(doc["lines"]) - 1), doc["removed_lines"]),
                     lambda i: F.get(doc["lines"], i)), "\n"))

@@ -14,7 +14,7 @@ def near(a, b):
 
 
 def test_lines_go_if_an_earlier_one_is_within_one_word(spark):
-    texts = ["\n".join(invented_texts(6, seed, 14)) for seed in (1, 2, 3, 1, 4)] + [None, ""]
+    texts = ["\n".join(invented_texts(6, seed, 14)) for seed in (1, 2, 3, 1, 4)] + [None, "", "short line\n\nshort line\n\nshort lines"]
     table = documents(spark, texts)
     found = {r.doc_id: r for r in lines.without_repeated_lines(table, min_words=4).collect()}
     seen = []
@@ -22,15 +22,21 @@ def test_lines_go_if_an_earlier_one_is_within_one_word(spark):
         removed = []
         for i, line in enumerate((text or "").split("\n")):
             words = line.split(" ")
-            if len(words) >= 4:
-                if any(near(words, x) for x in seen):
-                    removed.append(i)
-                seen.append(words)
+            if any(words == x or min(len(words), len(x)) >= 4 and near(words, x) for x in seen if line):
+                removed.append(i)
+            seen.append(words)
         assert sorted(found[doc_id].removed_lines) == removed
         kept = None if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in removed)
         assert found[doc_id].text == kept
 
 
+def test_short_lines_go_only_if_they_are_equal(spark):
+    texts = ["All rights reserved\n\nOne", "Two\n \t\r\n\nAll rights reserved", "No rights reserved\n \t\r\nTwo\nTwo"]
+    found = lines.without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [texts[0], "Two\n \t\r\n", "No rights reserved\n \t\r"]
+    assert [sorted(r.removed_lines) for r in found] == [[], [3], [2, 3]]
+
+
 def test_line_removal_takes_odd_rows(spark):
     odd = odd_documents(spark).withColumn("removed_lines", F.lit("mine"))
     found = lines.without_repeated_lines(odd)
