@@ -1,6 +1,8 @@
 """Licence statements in text, by recognising sentences and then sequences of them.
 
-Sentences are normalised and looked up among known licence sentences.  The
+Sentences are normalised and known licence sentences looked up in them.  A known
+sentence may run over several lines, but starts and ends where a sentence or a
+line that starts with a capital does, so that headings do not hide it.  The
 identifiers found in a text, in order, are matched against rules: the first
 rule that applies names a licence and uses up its sentences, so a general rule
 never claims what a more specific one has explained.
@@ -21,12 +23,22 @@ SENTENCES = {
     "licensed under the mit license": "mit",
     "this project is licensed under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software": "mit-grant",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software "
+    "to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense "
+    "and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-notice",
     "the software is provided as is without warranty of any kind express or implied": "as-is",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of "
+    "merchantability fitness for a particular purpose and noninfringement": "as-is",
     "this work is licensed under the gnu general public license version 3": "gpl3",
     "licensed under the gnu general public license version 3": "gpl3",
     "licensed under the gnu general public license version 2": "gpl2",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "gpl-terms",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "gpl-terms",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation "
+    "either version 3 of the license or at your option any later version": "gpl3-terms-later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation "
+    "either version 2 of the license or at your option any later version": "gpl2-terms-later",
     "either version 3 of the license or at your option any later version": "gpl3-later",
     "either version 2 of the license or at your option any later version": "gpl2-later",
     "licensed under cc by nc 4 0": "cc-by-nc4",
@@ -38,11 +50,13 @@ SENTENCES = {
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
 }
 # A word that starts like one of these is in every known sentence.
-SIGNS = r"(?i)licen[sc]|permission|provided as is|redistribut|version [23]"
+SIGNS = r"(?i)licen[sc]|permission|provided\W+as\b|redistribut|version [23]"
 # (licence, sequence of sentences), the more specific ones first.
 RULES = (
     ("GPL-3.0-or-later", ("gpl-terms", "gpl3-later")),
+    ("GPL-3.0-or-later", ("gpl3-terms-later",)),
     ("GPL-2.0-or-later", ("gpl-terms", "gpl2-later")),
+    ("GPL-2.0-or-later", ("gpl2-terms-later",)),
     ("MIT", ("mit-grant", "mit-notice", "as-is")),
     ("MIT", ("mit-grant", "mit-notice")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
@@ -57,14 +71,24 @@ RULES = (
 )
 
 
+# A known sentence in normal form; new lines in it do not matter.
+KNOWN = r"(?:^|\|) ?(" + "|".join(s.replace(" ", "[ |]++") for s in SENTENCES) + r")(?= ?(?:\||$))"
+
+
 def normal(sentence: Column) -> Column:
-    """A sentence in lower case, with single spaces for everything but letters and digits."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]++", " "))
+    """A sentence in lower case, with | before lines that start with a capital and single spaces for all but letters and digits."""
+    marked = F.regexp_replace(sentence, r"\n[^\p{L}\p{N}\n]*+(?=\p{Lu})", "|")
+    return F.trim(F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}|]++", " "))
 
 
 def sentences(text: Column) -> Column:
-    """The sentences of a text: what full stops and the like, blank lines, or lines that start with a capital end."""
-    return F.split(text, r"[.;:!?]++(?=\s|$)|\n\s*+(?=[\p{Lu}\n]|$)")
+    """The sentences of a text: what full stops and the like, or lines without letters and digits, end."""
+    return F.split(text, r"[.;:!?]++(?=\s|$)|\n[^\p{L}\p{N}\n]*+(?=\n|$)")
+
+
+def known_sentences(sentence: Column) -> Column:
+    """The known sentences in a sentence, in order, as SENTENCES has them."""
+    return F.transform(F.regexp_extract_all(normal(sentence), F.lit(KNOWN), F.lit(1)), lambda s: F.regexp_replace(s, r"[ |]++", " "))
 
 
 def scan(documents: DataFrame) -> DataFrame:
@@ -78,8 +102,8 @@ def scan(documents: DataFrame) -> DataFrame:
     """
     known = F.create_map(*(F.lit(x) for item in SENTENCES.items() for x in item))
     none = F.array().cast("array<string>")
-    found = F.when(F.col("text").rlike(SIGNS), F.array_compact(F.transform(
-        F.filter(sentences(F.col("text")), lambda s: s.rlike(SIGNS)), lambda s: F.try_element_at(known, normal(s)))))
+    found = F.when(F.col("text").rlike(SIGNS), F.transform(F.flatten(F.transform(
+        F.filter(sentences(F.col("text")), lambda s: s.rlike(SIGNS)), known_sentences)), lambda s: F.element_at(known, s)))
     rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{x}>" for x in ids)).alias("ids")) for name, ids in RULES))
     sequence = F.concat(F.lit("<"), F.array_join("license_sentences", "><"), F.lit(">"))
     matched = F.aggregate(rules, F.struct(sequence.alias("left"), none.alias("found")), lambda state, rule: F.when(
