@@ -136,6 +136,25 @@ def close_fingerprints(prints: DataFrame, bits: int = 3) -> DataFrame:
             .groupBy("cell").applyInPandas(join, "a long, b long"))
 
 
+def fingerprints(documents: DataFrame, shingle: int, *kept: str) -> DataFrame:
+    """The columns ``kept`` and the ``fingerprint`` of every document, saved to the work folder."""
+    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([fingerprint(t.as_py(), shingle) for t in batch["text"]], pa.int64())
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), found], [*kept, "fingerprint"])
+
+    schema = ", ".join(f"{c} long" for c in (*kept, "fingerprint"))
+    return saved(documents.select(*(F.col(c).cast("long") for c in kept), "text").mapInArrow(prints, schema), "fingerprints")
+
+
+def grouped_fingerprints(docs: DataFrame, bits: int) -> DataFrame:
+    """(fingerprint, first, component) of each different fingerprint; ``first`` is its smallest doc_id."""
+    distinct = saved(docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
+    found = components(close_fingerprints(distinct, bits)).withColumnRenamed("node", "fingerprint")
+    return saved(distinct.join(found, "fingerprint", "left")
+                 .withColumn("component", F.coalesce("component", "fingerprint")), "fingerprints")
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document (doc_id, text).
 
@@ -145,17 +164,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, bits: int = 3) -> Da
     unless all of its ids are null.  Repeated rows return repeated rows; other
     columns are ignored.
     """
-    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([fingerprint(t.as_py(), shingle) for t in batch["text"]], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], found], ["doc_id", "fingerprint"])
-
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
-    docs = saved(documents.mapInArrow(prints, "doc_id long, fingerprint long"), "fingerprints")
-    distinct = saved(docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
-    found = components(close_fingerprints(distinct, bits)).withColumnRenamed("node", "fingerprint")
-    grouped = saved(distinct.join(found, "fingerprint", "left")
-                    .withColumn("component", F.coalesce("component", "fingerprint")), "fingerprints")
+    docs = fingerprints(documents, shingle, "doc_id")
+    grouped = grouped_fingerprints(docs, bits)
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     return (docs.join(grouped.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
@@ -164,9 +174,14 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, bits: int = 3) -> Da
 def one_of_each(documents: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
     """The documents without all but one of each group of near duplicates.
 
-    The one with the smallest doc_id stays; of rows that share this id, one
-    stays.  Groups whose ids are all null keep one row.
+    The row with the smallest doc_id stays, null last; of rows in a group that
+    share this id, one stays.  Documents that are not near duplicates all stay,
+    even if they share an id or have none.
     """
-    kept = near_duplicates(documents, shingle, bits).where("doc_id <=> component_id").select("doc_id").distinct()
-    kept = kept.withColumnRenamed("doc_id", "_kept")
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    # Saved, so that a row has the same number whenever it is read.
+    rows = saved(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    docs = fingerprints(rows, shingle, "_row", "doc_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = (docs.join(grouped_fingerprints(docs, bits).select("fingerprint", "component"), "fingerprint")
+            .groupBy("component").agg(first.alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")

@@ -83,5 +83,16 @@ def test_fingerprint_hashes_like_the_database_function(spark):
 def test_one_document_of_each_group_stays(spark):
     odd = odd_documents(spark)
     kept = simhash.one_of_each(odd)
-    assert {r.doc_id for r in kept.collect()} == {None, 1, 2, 4, 5} and kept.count() == 5
+    assert sorted((r.doc_id or 0, r.text[:12]) for r in kept.collect()) == [
+        (0, "no id here"), (1, "another text"), (1, "one two thre"), (2, ""), (4, odd.where("doc_id = 4").first().text[:12]), (5, "ünï çødé 𝔘 t")]
+    assert kept.columns == odd.columns
     assert simhash.one_of_each(odd.limit(0)).count() == 0
+
+
+def test_different_documents_stay_without_ids_of_their_own(spark):
+    texts = ["red green blue", "one two three four", "seven eight nine", "red green blue"]
+    for ids in ([None] * 4, [7] * 4, [None, 7, 7, 3]):
+        table = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+        kept = simhash.one_of_each(table).collect()
+        assert sorted(r.text for r in kept) == sorted(set(texts))
+        assert ids[3] != 3 or (3, "red green blue") in map(tuple, kept)
