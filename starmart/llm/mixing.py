@@ -121,9 +121,11 @@ def ranked_sources(rows: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Dat
     return saved(targets(saved(ranked.withColumn("weight", weight.cast("double")), "sources")).drop("weight"), "sources")
 
 
-def mix(rows: DataFrame, sources: DataFrame, block: int = BLOCK, seed: int = 0) -> DataFrame:
+def mix(rows: DataFrame, sources: DataFrame, block: int = BLOCK, seed: int = 0, sharded: bool = False) -> DataFrame:
     """The parts of documents that the mix takes: (row, from, to, times), in words of the document.
 
+    With ``sharded``, ``times`` counts within each output ``shard``, a further column.
+
     ``rows`` has row, doc_id, source and size, ``sources`` source, source_id,
     source_size and target.  A part is what one block holds of one document;
     parts taken no times are left out.  The same documents and seed give the
@@ -137,9 +139,10 @@ def mix(rows: DataFrame, sources: DataFrame, block: int = BLOCK, seed: int = 0)
     parts = parts.select("source_id", "block", "row",
                          F.greatest(F.col("block") * block - F.col("start"), F.lit(0)).alias("from"),
                          F.least((F.col("block") + 1) * block - F.col("start"), F.col("size")).alias("to"))
+    shard = ["shard"] if sharded else []
     # Saved, because its size cannot be told from the few sources it is made from.
-    taken = saved(slots(sources, block, seed).groupBy("source_id", "block").agg(F.count("*").alias("times")), "slots")
-    return parts.join(taken, ["source_id", "block"]).select("row", "from", "to", "times")
+    taken = saved(slots(sources, block, seed).groupBy("source_id", "block", *shard).agg(F.count("*").alias("times")), "slots")
+    return parts.join(taken, ["source_id", "block"]).select("row", "from", "to", "times", *shard)
 
 
 def mixed_texts(text: str, parts: list[tuple[int, int, int]]) -> list[str]:
@@ -159,17 +162,25 @@ def mixed_texts(text: str, parts: list[tuple[int, int, int]]) -> list[str]:
     return out
 
 
-def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, block: int = BLOCK, seed: int = 0) -> DataFrame:
+def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, block: int = BLOCK, seed: int = 0,
+                    sharded: bool = False) -> DataFrame:
     """The mixed corpus with the columns of ``documents`` (text, source, ...).
 
     A document comes as often as its blocks are taken.  Where only some of
     them are, the row holds that part of the text; ``n_chars``, if there is
     such a column, is counted again.  Texts without words have no block and
     stay as they are.
+
+    With ``sharded``, ``shard`` says which output shard a row belongs to, and
+    each shard holds the blocks drawn for it: a document is cut where its
+    blocks go to different shards.  Texts without words belong to shard 0.
+    Otherwise documents stay whole, as suits a corpus that is packed anew.
     """
+    documents = documents.drop("shard") if sharded else documents
     rows = saved(sized(documents), "sized")
-    taken = mix(rows, ranked_sources(rows, weights), block, seed)
-    per_row = taken.groupBy("row").agg(F.collect_list(F.struct("from", "to", "times")).alias("parts"))
+    taken = mix(rows, ranked_sources(rows, weights), block, seed, sharded)
+    shard = [F.coalesce("shard", F.lit(0)).alias("shard")] if sharded else []
+    per_row = taken.groupBy("row", *(["shard"] if sharded else [])).agg(F.collect_list(F.struct("from", "to", "times")).alias("parts"))
     joined = rows.join(per_row, "row", "left").where("size = 0 or parts is not null")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +190,7 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS,
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.list_(pa.string()))],
                                              [*batch.schema.names[:-1], "texts"])
 
-    joined = joined.select(*(c for c in rows.columns if c not in ("row", "size")), "parts")
+    joined = joined.select(*(c for c in rows.columns if c not in ("row", "size")), *shard, "parts")
     schema = StructType([*joined.schema.fields[:-1], StructField("texts", ArrayType(StringType()))])
     out = joined.mapInArrow(cut, schema).withColumn("text", F.explode("texts")).drop("texts")
     return out.withColumn("n_chars", F.length("text").cast(out.schema["n_chars"].dataType)) if "n_chars" in out.columns else out

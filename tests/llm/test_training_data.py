@@ -66,6 +66,20 @@ def test_mixed_texts_are_parts_of_their_documents(spark):
     assert mixing.mixed_documents(odd).count() > 0 and mixing.mixed_documents(odd.limit(0)).count() == 0
 
 
+def test_each_shard_holds_the_blocks_drawn_for_it(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 100)
+    table = documents(spark, [*invented_texts(60, 4, 300), ""])
+    sources = mixing.ranked_sources(mixing.sized(table))
+    drawn = mixing.slots(sources, 16).join(sources, "source_id").groupBy("source", "shard").count().collect()
+    words = F.sum(F.regexp_count("text", F.lit(r"\S+"))).alias("words")
+    mixed = mixing.mixed_documents(table, block=16, sharded=True)
+    found = {(r.source, r.shard): r.words for r in mixed.groupBy("source", "shard").agg(words).collect()}
+    assert len({r.shard for r in drawn}) > 2 and set(found) == {(r.source, r.shard) for r in drawn}
+    # Only the last block of a source may be shorter, and it is taken three times at most.
+    assert all(16 * (r["count"] - 3) < found[r.source, r.shard] <= 16 * r["count"] for r in drawn)
+    assert sum(found.values()) == mixing.mixed_documents(table, block=16).agg(words).first().words
+
+
 def test_tokens_and_places_survive_a_round_trip(spark):
     texts = [*invented_texts(80, 1, 900), "  two  spaces\n\n  x \t", "it's 'quoted' <|endoftext|> ünï 𝔘", "nul \0 here", "word " * 9000, "", None]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
