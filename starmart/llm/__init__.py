@@ -13,6 +13,9 @@ tables of a folder.  Nothing else in the library imports this package.
 * ``quality``      threshold rules on text statistics
 * ``neighbours``   approximate nearest vectors
 * ``licenses``     licence statements in text
+* ``filter_audit`` how document filters interact, in every order
+* ``main_text``    the article of a web page without what surrounds it
+* ``infill``       documents reordered for learning to fill gaps
 """
 
 import sys

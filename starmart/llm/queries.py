@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import credentials, licenses, lines, mixing, neighbours, packing, quality, simhash, toxicity, urls
+from starmart.llm import credentials, filter_audit, infill, licenses, lines, main_text, mixing, neighbours, packing, quality, simhash, toxicity, urls
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -93,3 +93,22 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The licences that every document states."""
     return licenses.scan(_table(spark, source_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five filters remove from each source, at every step of all their orders."""
+    return filter_audit.audit(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.extracted(_table(spark, source_dir, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def infilling_checksums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every document is cut for learning to fill gaps, with checksums of the result and of the text restored from it."""
+    found = infill.transformed(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    checksum = lambda text, name: F.sha2(text, 256).alias(name)
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", checksum(F.col("output"), "output_sha256"),
+                        checksum(infill.restored(F.col("output"), F.col("form")), "restored_sha256"))
