@@ -22,6 +22,7 @@ from starmart.operators import mart as M
 from starmart.operators import quality as Q
 from starmart.operators import stage_records as SR
 from starmart.operators.changes import unequal_rows
+from starmart.operators.figures import FACT_KEYS
 from starmart.schemas import TABLES
 from starmart.session import ensure_checkpoint_dir, run_concurrently, run_dir
 from starmart.sources.jdbc import JdbcSource, extract_tables
@@ -321,13 +322,6 @@ def load_records_into(wh: Warehouse, source_dir: str, work_dir: str) -> DataFram
     return SR.load_counts(assessed_all)
 
 
-# Foreign keys of the fact: (column, dimension, key of the dimension).
-FACT_KEYS = (
-    ("customer_id", "dim_customers", "customer_id"), ("employee_id", "dim_employees", "employee_id"),
-    ("shipper_id", "dim_shippers", "shipper_id"), ("product_id", "dim_products", "product_id"), ("order_date", "dim_date", "full_date"),
-)
-
-
 def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 

@@ -6,7 +6,8 @@
 * Mart tables are replaced by writing a new version folder and then
   repointing a view at it.  A replace that fails before the repoint leaves the
   previous version in place, so readers never see a partial table.  Old
-  versions are left for the caller to remove.
+  versions are left for the caller to remove.  To change several tables
+  together, and to go back, see ``releases``.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._written: set[str] = set()
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -58,8 +60,17 @@ class Warehouse:
         """Write ``df`` as a version of ``name`` that readers do not see yet; return its path."""
         path = f"{self.root}/tables/{name}/v-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
+        self._written.add(path)
         return path
 
+    def delete_version(self, path: str) -> bool:
+        """Delete a version that this object wrote; leave any other path alone and return False."""
+        if path not in self._written:
+            return False
+        self._written.remove(path)
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
     def point_to(self, name: str, path: str) -> None:
         """Let readers of ``name`` see the version at ``path``."""
         self.create_database()

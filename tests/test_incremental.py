@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.changes import unequal_rows
+from starmart.operators.figures import changed_figures, failures, figures
 from starmart.plans import incremental, refresh
 from starmart.schemas import TABLES
+from starmart.sources.releases import Releases
 from starmart.sources.tables import read_source
 from starmart.sources.warehouse import Warehouse
 
@@ -55,6 +57,54 @@ def test_applied_changes_equal_a_full_refresh(spark, folder, work_dir, request):
     assert {n: wh.table(n).inputFiles() for n in ALL} == files
 
 
+def _sound(tables):
+    """The tables without anything that a check of the mart fails on."""
+    known = lambda df, table, key, as_key=None: df.join(tables[table].select(F.col(key).alias(as_key or key)).distinct(), as_key or key, "left_semi")
+    orders = tables["orders"].dropDuplicates(["order_id"]).where("year(order_date) between 1996 and 1998")
+    orders = known(known(known(orders, "customers", "customer_id"), "employees", "employee_id"), "shippers", "shipper_id", "ship_via")
+    lines = known(tables["order_details"], "products", "product_id").join(orders.select("order_id"), "order_id", "left_semi")
+    return tables | {"orders": orders.select(tables["orders"].columns), "order_details": lines.select(tables["order_details"].columns)}
+
+
+def test_only_a_valid_change_is_published(spark, sf0001, work_dir):
+    database = f"valid_{uuid.uuid4().hex[:8]}"
+    wh = Warehouse(spark, f"{work_dir}/warehouse", database)
+    whole = _sound({t: read_source(spark, sf0001, t) for t in TABLES})
+    earlier = whole | {t: whole[t].where(F.col("order_id") % 3 != 0) for t in ("orders", "order_details")}
+    for name, df in earlier.items():
+        df.write.parquet(f"{work_dir}/earlier/src_{name}.parquet")
+    refresh.load_sources_into(wh, f"{work_dir}/earlier", f"{work_dir}/stage")
+    releases = Releases(wh)
+    incremental.publish_whole_mart(releases, "1")
+    before = wh.table("fact_sales").count()
+
+    # Lines of a product that does not exist, made up for the test.
+    wrong = whole | {"order_details": whole["order_details"].withColumn(
+        "product_id", F.when(F.col("order_id") % 3 == 0, 987654321).otherwise(F.col("product_id")))}
+    with pytest.raises(refresh.MartValidationError, match="product_id") as failed:
+        incremental.validated_refresh(releases, wrong, "2")
+    report = {r.check_name: (r.failures_before, r.failures_after) for r in failed.value.report.collect()}
+    assert report.pop("product_id") == (0, 1) and set(report.values()) == {(0, 0)}
+    assert releases.current() == "1" and wh.table("fact_sales").count() == before
+
+    assert all(r.passed for r in incremental.validated_refresh(releases, whole, "2").collect())
+    assert releases.current() == "2" and wh.table("fact_sales").count() == whole["order_details"].count() > before
+    fresh = figures(wh.table("stg_order_details"), wh.table("fact_sales"))
+    assert fresh.exceptAll(wh.table("mart_figures")).isEmpty() and wh.table("mart_figures").exceptAll(fresh).isEmpty()
+    incremental.validated_refresh(releases, whole, "3")
+    assert releases.current() == "2"
+
+
+def test_changed_figures_give_the_checks_of_the_whole_mart(spark, odd, work_dir):
+    tables = {t: read_source(spark, odd, t) for t in TABLES}
+    star = refresh.M.build_mart(spark, tables)
+    part = {n: star["fact_sales"].where(F.coalesce(F.col("product_id") % 2, F.lit(0)) == n) for n in (0, 1)}
+    lines = {n: tables["order_details"].where(F.coalesce(F.col("product_id") % 2, F.lit(0)) == n) for n in (0, 1)}
+    found = changed_figures(figures(lines[0], part[0]), figures(lines[0], part[0]), figures(tables["order_details"], star["fact_sales"]))
+    expected = {r.check_name: r.failures for r in refresh.whole_mart_report(tables["order_details"], star).collect()}
+    assert {r.check_name: r.failures for r in failures(found, star).collect()} == expected
+
+
 def test_landed_records_become_a_whole_mart(spark, sf0001, work_dir):
     database = f"landed_{uuid.uuid4().hex[:8]}"
     wh = Warehouse(spark, f"{work_dir}/warehouse", database)
