@@ -554,3 +554,29 @@ def products_bought_together(order_details: DataFrame, orders: DataFrame, most:
     totals = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     return best.join(totals, "product_id").select(
         "product_id", "rank", "companion_id", "orders_together", (F.col("orders_together") / F.col("orders")).alias("share"))
+
+
+def revenue_bridge(order_details: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each year's revenue explained by customers gained, lost, grown and shrunk since the year before.
+
+    Lines are added up per order and then per customer and year.  A customer's
+    revenue is put both into its year and into the next one, where it is the
+    revenue before, so one aggregation lines up both years.
+    """
+    per_order = order_details.groupBy("order_id").agg(F.coalesce(F.sum(line_revenue()), F.lit(0.0)).alias("revenue"))
+    per_year = (per_order.join(orders.where("order_date is not null").select("order_id", "customer_id", F.year("order_date").alias("year")), "order_id")
+                .groupBy("year", "customer_id").agg(F.sum("revenue").alias("revenue")))
+    both = F.array(F.struct(F.col("year"), F.col("revenue").alias("now"), F.lit(None).cast("double").alias("before")),
+                   F.struct((F.col("year") + 1).alias("year"), F.lit(None).cast("double").alias("now"), F.col("revenue").alias("before")))
+    customers = (per_year.select("customer_id", F.explode(both).alias("x")).groupBy("x.year", "customer_id")
+                 .agg(F.max("x.now").alias("now"), F.max("x.before").alias("before")))
+    now, before = F.col("now"), F.col("before")
+    total = lambda value, name: F.coalesce(F.sum(value), F.lit(0.0)).alias(name)
+    changes = customers.groupBy("year").agg(
+        total(before, "revenue_before"), total(F.when(before.isNull(), now), "gained"), total(F.when(now.isNull(), before), "lost"),
+        total(F.when(now > before, now - before), "grown"), total(F.when(now < before, before - now), "shrunk"), total(now, "revenue"),
+        F.count("now").alias("customers"))
+    # The year after the last one only says that all customers are lost; a year without sales between others counts.
+    bounds = changes.where("customers > 0").agg(F.min("year").alias("first"), F.max("year").alias("last"))
+    years = bounds.where("first is not null").select(F.explode(F.sequence("first", "last")).alias("year"))
+    return years.join(changes.drop("customers"), "year", "left").fillna(0.0)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.revenue import line_revenue
+from starmart.session import ensure_checkpoint_dir
 
 # How each dimension is reached: (key column on the fact side, key column in the dimension, via dimension).
 DIMENSION_LINKS = {
@@ -100,14 +101,18 @@ def revenue_by(star: dict[str, DataFrame], group_by: list[str], filters: dict |
 def revenue_by_any_attribute(star: dict[str, DataFrame]) -> DataFrame:
     """Revenue and lines for each value of each column of each dimension.
 
-    Lines are added up per key first, so each dimension joins one row per key
-    before its rows are spread over their attributes.
+    Lines are added up once, for the values of every key, so each dimension
+    joins one row per key before its rows are spread over their attributes.
     """
+    ensure_checkpoint_dir(star["fact_sales"].sparkSession)
+    keys = sorted({key for key, _, via in DIMENSION_LINKS.values() if not via})
+    # Saved, because filters would otherwise give each dimension its own pass over the fact.
+    per_key = star["fact_sales"].groupingSets([[k] for k in keys], *keys).agg(
+        F.sum(line_revenue()).alias("revenue"), F.count(F.lit(1)).alias("lines"), *(F.grouping(k).alias(f"__no_{k}") for k in keys)).checkpoint()
     parts = []
     for dimension, (fact_key, key, via) in DIMENSION_LINKS.items():
         fact_key = DIMENSION_LINKS[via][0] if via else fact_key
-        rows = star["fact_sales"].groupBy(F.col(fact_key).alias("__key")).agg(
-            F.sum(line_revenue()).alias("revenue"), F.count(F.lit(1)).alias("lines"))
+        rows = per_key.where(F.col(f"__no_{fact_key}") == 0).select(F.col(fact_key).alias("__key"), "revenue", "lines")
         if via:
             middle = star[via].select(F.col(DIMENSION_LINKS[via][1]).alias("__via"), F.col(key).alias("__next"))
             rows = rows.join(middle, F.col("__key") == F.col("__via"), "left").select(F.col("__next").alias("__key"), "revenue", "lines")

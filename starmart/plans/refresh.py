@@ -26,6 +26,7 @@ from starmart.operators.figures import FACT_KEYS
 from starmart.schemas import TABLES
 from starmart.session import ensure_checkpoint_dir, run_concurrently, run_dir
 from starmart.sources.jdbc import JdbcSource, extract_tables
+from starmart.sources.releases import Releases
 from starmart.sources.stage import conform_to_schema, read_staged_csv, stage_tables
 from starmart.sources.tables import read_source, read_staged_records
 from starmart.sources.warehouse import Warehouse
@@ -49,18 +50,25 @@ class RefreshStopped(RuntimeError):
 
 
 def snapshot(spark: SparkSession, source, tables: list[str] = TABLES) -> dict[str, DataFrame]:
-    """All rows and columns of each source table, from a JDBC source or a folder of Parquet tables."""
+    """All rows and columns of each source table: from a database, from published releases or from a folder of Parquet tables.
+
+    Only releases can change while they are read: all tables stay in the
+    release that is current now.
+    """
     if isinstance(source, JdbcSource):
         return extract_tables(spark, source, tables)
+    if isinstance(source, Releases):
+        found = source.tables()
+        return {t: found[t] for t in tables}
     return {t: read_source(spark, source, t) for t in tables}
 
 
 # -- steps -------------------------------------------------------------------------------------
 
 
-def extract_and_stage(spark: SparkSession, source, stage_dir: str, parallel: int = 4) -> DataFrame:
-    """Snapshot the sources and land them in ``stage_dir``; return the manifest."""
-    return stage_tables(spark, snapshot(spark, source), stage_dir, parallel)
+def extract_and_stage(spark: SparkSession, source, stage_dir: str, parallel: int = 4, staged=None) -> DataFrame:
+    """Snapshot the sources and land them in ``stage_dir``; return the manifest.  ``staged`` is told each table that is done."""
+    return stage_tables(spark, snapshot(spark, source), stage_dir, parallel, staged)
 
 
 def load_table_from_stage(spark: SparkSession, wh: Warehouse, stage_dir: str, table: str) -> None:

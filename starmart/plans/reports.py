@@ -207,3 +207,8 @@ def revenue_by_any_attribute(spark: SparkSession, source_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each product, the five products most often in the same orders."""
     return R.products_bought_together(*_t(spark, source_dir, "order_details", "orders"))
+
+
+def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What customers gained, lost, grown and shrunk add to each year's revenue."""
+    return R.revenue_bridge(*_t(spark, source_dir, "order_details", "orders"))

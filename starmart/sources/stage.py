@@ -15,6 +15,8 @@ convert or is too long.  Empty strings come back as null.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,17 +74,22 @@ def export_csv(df: DataFrame, path: str, compression: str | None = "gzip") -> in
     return int(obs.get["rows"])
 
 
-def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], stage_dir: str, parallel: int = 4) -> DataFrame:
+def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], stage_dir: str, parallel: int = 4,
+                 staged: Callable[[str], object] | None = None) -> DataFrame:
     """Land each table under ``stage_dir/<name>/`` as gzip CSV; return a manifest (table_name, rows).
 
     Up to ``parallel`` tables are written at the same time (one Spark job
-    each), so small tables do not wait behind large ones.
+    each), so small tables do not wait behind large ones.  ``staged`` is told
+    the name of each table that is done.
     """
     from starmart.session import run_concurrently
 
     def export(name: str, df: DataFrame):
-        staged = encode_binary_columns(df, binary_columns(name) if name in DECLARED_COLUMNS else [])
-        return name, export_csv(staged, f"{stage_dir.rstrip('/')}/{name}")
+        encoded = encode_binary_columns(df, binary_columns(name) if name in DECLARED_COLUMNS else [])
+        rows = export_csv(encoded, f"{stage_dir.rstrip('/')}/{name}")
+        if staged:
+            staged(name)
+        return name, rows
 
     manifest = run_concurrently([lambda n=n, d=d: export(n, d) for n, d in tables.items()], parallel)
     return spark.createDataFrame(manifest, "table_name string, rows bigint")

@@ -85,7 +85,7 @@ class Warehouse:
         return self.spark.table(self.qualified(name))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def staging(self, tables: list[str] = TABLES) -> dict[str, DataFrame]:
         return {t: self.table(f"stg_{t}") for t in tables}

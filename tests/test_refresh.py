@@ -1,11 +1,15 @@
 """The refresh flow: CSV round trip, strict typed loads, reloads, replaces and the gate."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import mart as M
-from starmart.plans import refresh
+from starmart.operators.figures import FACT_KEYS
+from starmart.plans import complete_mart, refresh
 from starmart.schemas import TABLES, binary_columns
+from starmart.sources.releases import Releases
 from starmart.sources.stage import conform_to_schema, read_staged_csv, stage_tables
 from starmart.sources.tables import read_source
 from starmart.sources.warehouse import Warehouse
@@ -148,3 +152,27 @@ def test_deduplicate_by_key_keeps_the_first_by_order(spark):
     got = sorted(tuple(r) for r in deduplicate(df, ["k"], ["price"]).collect())
     assert got == [(1, "b", 2.0), (2, None, 1.0), (3, "z", None)]
     assert deduplicate(df).count() == 4
+
+
+def test_a_source_that_changes_is_staged_as_it_was(spark, sf0001, work_dir):
+    releases = Releases(Warehouse(spark, work_dir, f"source_{uuid.uuid4().hex[:8]}"))
+    tables = {t: read_source(spark, sf0001, t) for t in TABLES}
+    releases.publish("1", tables)
+    # After the first table, every table loses its rows.
+    empty = lambda name: releases.current() == "1" and releases.publish("2", {t: df.limit(0) for t, df in tables.items()})
+    manifest = {r.table_name: r.rows for r in refresh.extract_and_stage(spark, releases, f"{work_dir}/stage", 1, empty).collect()}
+    assert releases.current() == "2" and releases.wh.table("orders").isEmpty()
+    assert manifest == {t: df.count() for t, df in tables.items()}
+
+
+def test_a_mart_that_keeps_all_sales_loses_none_in_joins(spark, odd, work_dir):
+    releases = Releases(Warehouse(spark, work_dir, f"complete_{uuid.uuid4().hex[:8]}"))
+    staging = {t: read_source(spark, odd, t) for t in TABLES}
+    complete_mart.publish_every_sale(releases, staging, "1")
+    star = releases.tables()
+    joined = star["fact_sales"]
+    for column, name, key in FACT_KEYS:
+        joined = joined.join(star[name].select(F.col(key).alias("k")), F.col(column) == F.col("k")).drop("k")
+    assert joined.count() == staging["order_details"].count()
+    unknown = star["dim_customers"].where("company_name = 'unknown'")
+    assert unknown.join(staging["customers"], "customer_id").isEmpty() and not unknown.isEmpty()

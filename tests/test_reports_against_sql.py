@@ -2,13 +2,13 @@
 
 import pytest
 
-from starmart.plans import checks, mart, publish, refresh, reports, stage
+from starmart.plans import checks, complete_mart, line_loads, mart, publish, refresh, reports, stage
 from starmart.plans.sql import available, expected_sql
 from tests.oracle import compare_with_sql
 
 
 def _job(name):
-    for mod in (mart, reports, checks, stage, refresh, publish):
+    for mod in (mart, reports, checks, stage, refresh, publish, complete_mart, line_loads):
         fn = getattr(mod, name, None)
         if fn is not None:
             return fn

@@ -1,6 +1,8 @@
 """Results stay exact when one key carries a third of the rows."""
 
 import os
+from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -12,7 +14,7 @@ from tests.oracle import compare_with_sql
 
 NAMES = [
     "revenue_by_year_category", "revenue_by_customer_country", "top_customers", "top_products_per_category",
-    "customer_order_history", "fact_grain_duplicates", "reconcile_revenue", "foreign_key_audit",
+    "customer_order_history", "fact_grain_duplicates", "foreign_key_audit",
     "revenue_cube_country_category", "average_order_value_by_country",
 ]
 
@@ -44,3 +46,17 @@ def skewed(sf001, tmp_path_factory):
 def test_reports_exact_under_skew(spark, skewed, name):
     job = getattr(reports, name, None) or getattr(checks, name)
     compare_with_sql(job(spark, skewed), skewed, expected_sql(name))
+
+
+def test_revenue_is_reconciled_exactly_under_skew(spark, skewed):
+    column = lambda table, name: pq.read_table(os.path.join(skewed, table), columns=[name])[name].to_pylist()
+    copies = Counter(column("src_orders.parquet", "order_id"))
+    lines = zip(*(column("src_order_details.parquet", c) for c in ("order_id", "unit_price", "quantity", "discount")))
+    staged = fact = Decimal(0)
+    for order_id, *values in lines:
+        if None not in values:
+            price, quantity, discount = (Decimal(str(v)) for v in values)
+            staged += price * quantity * (1 - discount)
+            fact += price * quantity * (1 - discount) * copies[order_id]
+    cents = lambda total: total.quantize(Decimal("0.01"), ROUND_HALF_UP)
+    assert tuple(checks.reconcile_revenue(spark, skewed).first()) == (cents(staged), cents(fact))
