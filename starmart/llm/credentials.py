@@ -3,7 +3,8 @@
 An example key from a manual turns up in the texts of many owners; a working
 one belongs to a single owner.  Candidates are therefore hashed, and for each
 hash the whole corpus is counted: in how many repositories and of how many
-owners it occurs.
+owners it occurs.  One that very many repositories of a single owner hold is an
+example as well: a template's, say.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ OWNED = (
     ("signed", r"\b(eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+)", 1, 30),
 )
 
+# In more repositories than that, a secret is taken for an example, whoever owns them.
+REPOSITORIES = 20
+
 
 def spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """All matches (start, rank, end, kind, secret) from left to right, places in code points, without short secrets.
@@ -57,8 +61,9 @@ def find_secrets(texts: DataFrame) -> DataFrame:
     """Secrets in texts (doc_id, repository, owner, text): doc_id, ``base``, ``spans`` and ``live``.
 
     ``base`` holds all matches of the base kinds and ``spans`` also those of
-    other kinds whose secret has one owner.  ``live`` is the number of spans
-    whose secret occurs in one repository, or in several of one owner.  Spans
+    other kinds whose secret is no widely copied example.  ``live`` is the
+    number of spans with such a secret: one owner has it, in at most
+    REPOSITORIES repositories.  Spans
     are (start, rank, end, kind, secret), in order; the secret is a hash.
     Null text has none; a null owner or repository counts as one more.  Every
     row gives a row.
@@ -73,7 +78,7 @@ def find_secrets(texts: DataFrame) -> DataFrame:
     # Counting the different owners first leaves one row for each owner of a secret, however often it is copied.
     owners = (each.select("span.secret", "owner", "repository").distinct().groupBy("secret")
               .agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")))
-    copied = owners.where("owners > 1").select("secret")
+    copied = owners.where((F.col("owners") > 1) | (F.col("repositories") > REPOSITORIES)).select("secret")
     single = each.withColumn("secret", F.col("span.secret")).join(copied, "secret", "left_anti")
     single = single.groupBy("row").agg(F.collect_list("span").alias("single"))
     none = F.array().cast(found.schema["owned"].dataType)

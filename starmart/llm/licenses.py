@@ -47,6 +47,9 @@ SENTENCES = {
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by4",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
+    "apache license version 2 0 january 2004 http www apache org licenses": "apache2-text",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission": "bsd-names",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
 }
 # A word that starts like one of these is in every known sentence.
@@ -59,8 +62,10 @@ RULES = (
     ("GPL-2.0-or-later", ("gpl2-terms-later",)),
     ("MIT", ("mit-grant", "mit-notice", "as-is")),
     ("MIT", ("mit-grant", "mit-notice")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache2", "apache-use", "apache-copy")),
+    ("Apache-2.0", ("apache2-text",)),
     ("Apache-2.0", ("apache2",)),
     ("MIT", ("mit",)),
     ("GPL-3.0-only", ("gpl3",)),
@@ -69,10 +74,15 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc-by-sa4",)),
     ("CC-BY-4.0", ("cc-by4",)),
 )
+# Licences by the identifiers that a line like "SPDX-License-Identifier: MIT" names.
+IDENTIFIERS = ("0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0", "CC-BY-NC-4.0",
+               "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "ISC",
+               "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MPL-2.0", "Unlicense", "Zlib")
+STATED = r"SPDX-License-Identifier:[^\n]*?(?<![\w.-])(" + "|".join(x.replace(".", r"\.") for x in IDENTIFIERS) + r")(?![\w-]|\.\w)"
 
 
 # A known sentence in normal form; new lines in it do not matter.
-KNOWN = r"(?:^|\|) ?(" + "|".join(s.replace(" ", "[ |]++") for s in SENTENCES) + r")(?= ?(?:\||$))"
+KNOWN = r"(?:^|\|) ?(" + "|".join(s.replace(" ", "[ |]++") for s in SENTENCES) + r")(?= ?(?:\||$| see ))"
 
 
 def normal(sentence: Column) -> Column:
@@ -96,8 +106,8 @@ def scan(documents: DataFrame) -> DataFrame:
 
     ``license_sentences`` holds the identifiers of all known sentences in
     order, repeated ones too, and ``licenses`` the different licences that the
-    rules find in it, in the order of the rules.  Both are empty for null
-    text.  All rows and other columns are kept; columns of these names are
+    rules find in it, in the order of the rules, and after them one that an
+    SPDX line names.  Both are empty for null or empty text.  All rows and other columns are kept; columns of these names are
     replaced.
     """
     known = F.create_map(*(F.lit(x) for item in SENTENCES.items() for x in item))
@@ -112,4 +122,5 @@ def scan(documents: DataFrame) -> DataFrame:
             F.concat(state["found"], F.array(rule["name"])).alias("found"))).otherwise(state), lambda state: F.array_distinct(state["found"]))
     columns = [c for c in documents.columns if c not in ("licenses", "license_sentences")]
     return (documents.select(*columns, F.coalesce(found, none).alias("license_sentences"))
-            .withColumn("licenses", F.when(F.size("license_sentences") > 0, matched).otherwise(none)))
+            .withColumn("licenses", F.array_union(F.when(F.size("license_sentences") > 0, matched).otherwise(none), F.when(
+                F.contains("text", F.lit("SPDX-License-Identifier:")), F.regexp_extract_all("text", F.lit(STATED), F.lit(1))).otherwise(none))))

@@ -23,13 +23,15 @@ from starmart.llm.tables import saved
 # In shorter lines, such as headings and by-lines, another word makes another line: only equal ones repeat.
 MIN_WORDS = 10
 LINE = ["line_a", "line_b"]
-DOC = ["id", "digest"]
+DOC = ["_id", "_digest"]
+# Words whose running totals are worked out in one list.
+STRETCH = 256
 GAP, SHORTER, WHOLE = 0, 1, 2
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
     """Documents with the columns of DOC, which order them and tell different ones apart."""
-    return documents.withColumns({"id": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "digest": F.xxhash64("text")})
+    return documents.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "_digest": F.xxhash64("text")})
 
 
 def _filled(line: Column) -> Column:
@@ -61,6 +63,37 @@ def _halves(min_words: int) -> list[Column]:
     return [F.when(F.col("words") >= min_words, half).alias(f"half_{i}") for i, half in enumerate(halves)]
 
 
+def _xor(a: Column, b: Column) -> Column:
+    return a.bitwiseXOR(b)
+
+
+def _named(value: Column, use) -> Column:
+    """``use`` of a value that is worked out once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _before(values: Column) -> Column:
+    """For each of some numbers, the exclusive or of those before it.
+
+    The result is a list that grows by copying, so a long one is put together
+    from stretches: the time grows little faster than the number of words.
+    """
+    none = F.lit(0).cast("long")
+
+    def plain(some: Column) -> Column:
+        start = F.struct(none.alias("now"), F.array().cast("array<long>").alias("all"))
+        return F.aggregate(some, start, lambda state, x: F.struct(
+            _xor(state["now"], x).alias("now"), F.concat(state["all"], F.array(state["now"])).alias("all")))
+
+    def joined(stretches: Column) -> Column:
+        return F.flatten(F.zip_with(stretches, plain(F.transform(stretches, lambda s: s["now"]))["all"],
+                                    lambda s, start: F.transform(s["all"], lambda x: _xor(x, start))))
+
+    starts = F.sequence(F.lit(1), F.size(values), F.lit(STRETCH))
+    return F.when(F.size(values) <= STRETCH, plain(values)["all"]).otherwise(
+        _named(F.transform(starts, lambda at: plain(F.slice(values, at, STRETCH))), joined))
+
+
 def _keys(words: Column) -> Column:
     """All keys (key, kind) of a line.
 
@@ -68,13 +101,10 @@ def _keys(words: Column) -> Column:
     its place.  Leaving out word i takes its hash away and moves all later
     words up by one place; ``moved`` holds what that changes before word i.
     """
-    xor = lambda a, b: a.bitwiseXOR(b)
+    xor = _xor
     hashes = F.transform(words, lambda w, i: F.struct(F.xxhash64(i, w).alias("own"), F.xxhash64(i - 1, w).alias("up")))
     total = lambda rows, name: F.aggregate(rows, F.lit(0).cast("long"), lambda state, x: xor(state, x[name]))
-    moved = lambda rows: F.aggregate(
-        rows, F.struct(F.lit(0).cast("long").alias("now"), F.array().cast("array<long>").alias("all")),
-        lambda state, x: F.struct(xor(state["now"], xor(x["own"], x["up"])).alias("now"),
-                                  F.concat(state["all"], F.array(state["now"])).alias("all")))["all"]
+    moved = lambda rows: _named(F.transform(rows, lambda x: xor(x["own"], x["up"])), _before)
     key = lambda value, kind: F.struct(value.alias("key"), F.lit(kind).cast("byte").alias("kind"))
 
     def of(line: Column) -> Column:
@@ -133,10 +163,14 @@ def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) ->
 
     A line goes if an earlier line of the corpus is equal to it, or one word
     away where both have at least ``min_words`` words; earlier means a smaller
-    doc_id (null last) or further up in the same text.  Words are what single
+    doc_id (null last) or further up in the same text.  Earlier lines count
+    whether they stay or go, so of a chain of lines one word apart only the
+    first stays; to judge by lines that stay would take a pass over the
+    corpus for every link of the longest chain.  Words are what single
     spaces separate.  Blank lines stay.  ``removed_lines`` lists the numbers of
     removed lines, from 0.  Null text stays null.  Rows equal in doc_id and text are
-    one document and keep the same lines.  Other columns are kept.
+    one document and keep the same lines.  Other columns are kept.  An
+    empty table stays empty.
     """
     words = F.length("plain") - F.length(F.replace("plain", F.lit(" "), F.lit(""))) + 1
     different = _lines(documents).withColumn("words", words).select(*LINE, F.struct(*DOC, "line", *_halves(min_words)).alias("first"))

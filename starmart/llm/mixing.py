@@ -1,7 +1,8 @@
 """A corpus mixed to target weights per source, from blocks of fixed length.
 
 The documents of each source stand in one line and are cut into blocks of
-equally many words.  For every source, multinomial counts say how many of its
+equally many words, fewer in a small source, so that it can meet its target
+too.  For every source, multinomial counts say how many of its
 blocks each output shard gets; a source's slots are numbered through all
 shards, and a pseudorandom permutation of its blocks says which block fills
 which slot.  Once all blocks are used, the next permutation begins, so no
@@ -21,9 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from starmart.llm.tables import WORD, saved, with_start
+from starmart.llm.tables import WORD, beside, saved, with_start
 
 BLOCK = 256
+# A source has at least so many blocks, if it has as many words.
+BLOCKS = 64
 SHARD_SLOTS = 8192
 MOST = 3
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -80,7 +83,7 @@ def slots(sources: DataFrame, block: int = BLOCK, seed: int = 0) -> DataFrame:
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for source, size, target in zip(batch["source_id"], batch["source_size"], batch["target"]):
-                blocks = -(-int(size) // block)
+                blocks = -(-int(size) // min(block, -(-int(size) // BLOCKS)))
                 rounds, rest = divmod(float(target), float(size))
                 number = min(int(rounds) * blocks + round(rest / size * blocks), MOST * blocks)
                 counts = np.random.default_rng([seed, int(source)]).multinomial(number, np.full(shards, 1 / shards))
@@ -132,13 +135,14 @@ def mix(rows: DataFrame, sources: DataFrame, block: int = BLOCK, seed: int = 0,
     same mix.
     """
     placed = with_start(rows.select("row", "doc_id", "source", "size").where("size > 0")
-                        .join(sources.select(F.col("source").alias("_source"), "source_id"), F.col("source").eqNullSafe(F.col("_source"))),
+                        .join(sources.select(F.col("source").alias("_source"), "source_id", "source_size"), F.col("source").eqNullSafe(F.col("_source"))),
                         "source_id", F.col("size"), ["doc_id", "size", "row"])
-    last = F.col("start") + F.col("size") - 1
-    parts = placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor(last / block))))
+    placed = placed.withColumn("length", F.least(F.lit(block), F.ceil(F.col("source_size") / BLOCKS)))
+    last, block_length = F.col("start") + F.col("size") - 1, F.col("length")
+    parts = placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_length), F.floor(last / block_length))))
     parts = parts.select("source_id", "block", "row",
-                         F.greatest(F.col("block") * block - F.col("start"), F.lit(0)).alias("from"),
-                         F.least((F.col("block") + 1) * block - F.col("start"), F.col("size")).alias("to"))
+                         F.greatest(F.col("block") * block_length - F.col("start"), F.lit(0)).alias("from"),
+                         F.least((F.col("block") + 1) * block_length - F.col("start"), F.col("size")).alias("to"))
     shard = ["shard"] if sharded else []
     # Saved, because its size cannot be told from the few sources it is made from.
     taken = saved(slots(sources, block, seed).groupBy("source_id", "block", *shard).agg(F.count("*").alias("times")), "slots")
@@ -175,8 +179,16 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     each shard holds the blocks drawn for it: a document is cut where its
     blocks go to different shards.  Texts without words belong to shard 0.
     Otherwise documents stay whole, as suits a corpus that is packed anew.
+
+    Null text has no words, and a null source is a source of its own.
+    Repeated rows are documents of their own.  Other columns are kept, except
+    for a ``shard`` that is replaced.  An empty table stays empty.
     """
-    documents = documents.drop("shard") if sharded else documents
+    added = ("shard",) if sharded else ()
+    return beside(documents, lambda docs: _mixed(docs, weights, block, seed, sharded), *added)
+
+
+def _mixed(documents: DataFrame, weights: tuple[float, ...], block: int, seed: int, sharded: bool) -> DataFrame:
     rows = saved(sized(documents), "sized")
     taken = mix(rows, ranked_sources(rows, weights), block, seed, sharded)
     shard = [F.coalesce("shard", F.lit(0)).alias("shard")] if sharded else []

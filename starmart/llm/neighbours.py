@@ -38,11 +38,13 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 5) -> DataFrame:
     ``vectors`` has vec_id and embedding; rows for which ``queries`` holds are
     looked up among all rows with another vec_id.  ``score`` is the cosine in
     double precision; ties go to the smaller vec_id.  Vectors without a
-    direction and rows with a null vec_id take no part.  Only vectors of equal length are compared.
+    direction and rows with a null vec_id take no part; of rows that share a
+    vec_id, the smallest vector counts.  ``queries`` may only depend on vec_id.  Only vectors of equal length are compared.
     The index is fitted to at most 8 times PIVOTS rows, chosen by a hash of
     their id, and holds every row.
     """
     used = saved(vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
+                 .groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
                  .select("vec_id", "embedding", F.size("embedding").alias("length"), queries.alias("query")), "vectors")
     sizes = used.groupBy("length").agg(F.count("*").alias("n"), F.count_if("query").alias("q"))
     sample = used.select("embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(8 * PIVOTS).distinct()

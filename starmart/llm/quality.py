@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from starmart.llm.tables import words
 
 WINDOW = 5
-# Very frequent words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the", "and", "of", "to", "in", "is", "that", "it", "was", "for", "on", "are", "with", "as", "at", "be", "this", "have", "by",
-    "der", "die", "das", "und", "den", "von", "zu", "mit", "sich", "des", "auf", "ist", "im", "dem", "nicht", "ein", "eine",
-    "le", "la", "les", "de", "et", "des", "un", "une", "du", "que", "est", "pour", "dans", "par", "sur", "pas", "qui",
-    "el", "los", "las", "y", "en", "del", "se", "por", "con", "para", "una", "su", "al", "lo",
-)
+# Very frequent words of some languages.
+STOP_WORDS = {
+    "en": ("the", "and", "of", "to", "in", "is", "that", "it", "was", "for", "on", "are", "with", "as", "at", "be", "this", "have", "by"),
+    "de": ("der", "die", "das", "und", "den", "von", "zu", "mit", "sich", "des", "auf", "ist", "im", "dem", "nicht", "ein", "eine"),
+    "fr": ("le", "la", "les", "de", "et", "des", "un", "une", "du", "que", "est", "pour", "dans", "par", "sur", "pas", "qui"),
+    "es": ("el", "los", "las", "y", "en", "del", "se", "por", "con", "para", "una", "su", "al", "lo"),
+}
 # (statistic, least value, greatest value) of a text worth keeping; None is no bound.
 RULES = (
     ("mean_word_chars", 2.0, 20.0),
@@ -53,13 +53,17 @@ def measured(documents: DataFrame) -> DataFrame:
 
     Words are runs of anything but ASCII white space.  ``n_dup_lines`` counts
     lines with a word that equal an earlier line of the text.  The share of
-    stop words counts one more than there are, so that a short text without
-    any is not judged by chance.
+    stop words, in any case, counts one more than there are, so that a short text
+    without any is not judged by chance.  It is null, and no rule applies to
+    it, where ``lang`` names a language without a list or none; tables
+    without that column count as written in the languages of STOP_WORDS.
     """
     text = F.coalesce("text", F.lit(""))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *(name for name, *_ in RULES))
     columns = [c for c in documents.columns if c not in names]
-    split = documents.select(*columns, words(F.col("text")).alias("_words"),
+    stop_words = sorted({w for some in STOP_WORDS.values() for w in some})
+    listed = F.col("lang").isin(*STOP_WORDS) if "lang" in documents.columns else F.lit(True)
+    split = documents.select(*columns, words(F.col("text")).alias("_words"), listed.alias("_listed"),
                              F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"))
     n = F.greatest(F.col("n_words"), F.lit(1))
     counted = split.select(
@@ -67,7 +71,7 @@ def measured(documents: DataFrame) -> DataFrame:
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]++", "")).cast("long").alias("n_symbols"),
         F.length(F.regexp_replace(text, r"[^!?]++", "")).alias("_marks"),
-        F.size(F.filter("_words", lambda w: w.isin(*sorted(set(STOP_WORDS))))).alias("_stop"),
+        F.when(F.col("_listed"), F.size(F.filter("_words", lambda w: F.lower(w).isin(*stop_words)))).alias("_stop"),
         F.size("_lines").alias("_n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("_words")).cast("long").alias("n_repeat_words"))
@@ -78,11 +82,11 @@ def measured(documents: DataFrame) -> DataFrame:
 
 
 def passes(rules=RULES) -> Column:
-    """One condition for a whole table of thresholds, over the columns of ``measured``."""
+    """One condition for a whole table of thresholds, over the columns of ``measured``; what is null passes."""
     verdict = F.lit(True)
     for name, least, greatest in rules:
         if least is not None:
-            verdict = verdict & (F.col(name) >= least)
+            verdict = verdict & F.coalesce(F.col(name) >= least, F.lit(True))
         if greatest is not None:
-            verdict = verdict & (F.col(name) <= greatest)
+            verdict = verdict & F.coalesce(F.col(name) <= greatest, F.lit(True))
     return verdict

@@ -20,14 +20,16 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words of each document a mix to target weights per source takes."""
+    """How many words of each document a mix to target weights per source takes, and for which output shards."""
     rows = mixing.saved(mixing.sized(_table(spark, source_dir, "documents").select("doc_id", "source", "text"))
                         .drop("text"), "sized")
     sources = mixing.ranked_sources(rows)
-    taken = mixing.mix(rows, sources).groupBy("row").agg(F.sum((F.col("to") - F.col("from")) * F.col("times")).alias("taken"))
+    taken = mixing.mix(rows, sources, sharded=True).groupBy("row").agg(
+        F.sum((F.col("to") - F.col("from")) * F.col("times")).alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards"))
     return (rows.join(taken, "row", "left")
             .join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source"))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source",
+                    F.coalesce("shards", F.array().cast("array<long>")).alias("shards")))
 
 
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,9 +45,8 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def abuse_grades(labels: DataFrame) -> DataFrame:
-    """Ordered grades from two labels: 0 no abuse, 1 abuse in good text, 2 abuse in bad text."""
-    return labels.select("doc_id", F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2)
-                         .when(F.col("toxic") == 1, 1).alias("grade"))
+    """Whether each labelled document is abusive, as a grade of 0 or 1; null labels stay null."""
+    return labels.select("doc_id", F.col("toxic").alias("grade"))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts for every document, and whether it passes the quality rules."""
-    found = quality.measured(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    found = quality.measured(_table(spark, source_dir, "documents").select("doc_id", "text", "lang"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
                         (~failed & quality.passes()).alias("kept"), *(name for name, *_ in quality.RULES))

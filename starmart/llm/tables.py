@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,18 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def beside(documents: DataFrame, operator: Callable[[DataFrame], DataFrame], *added: str) -> DataFrame:
+    """``operator`` applied to the usual columns of documents; all others come back as they were, whatever their names.
+
+    Of the columns that the operator adds, those named in ``added`` are kept.
+    """
+    usual = ("doc_id", "text", "lang", "source", "n_chars")
+    others = [c for c in documents.columns if c not in usual]
+    packed = documents.select(*(c for c in documents.columns if c in usual), F.struct(*(F.col(f"`{c}`") for c in others)).alias("_others"))
+    back = lambda c: F.col("_others").getField(c).alias(c) if c in others else F.col(c)
+    return operator(packed if others else documents).select(*(back(c) for c in documents.columns if c not in added), *added)
+
+
 def with_start(df: DataFrame, group: str, size: Column, order: list[str], name: str = "start") -> DataFrame:
     """Add ``name``: the summed ``size`` of the rows that come earlier in the same ``group``.
 

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.tables import saved
 
-# Labelled documents that the model is fitted to, and features that may get a weight: what the driver holds is bounded by both.
+# Labelled documents that the model is fitted to; they bound what the driver holds.
 SAMPLE = 20_000
-FEATURES = 20_000
 LETTERS = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5)
 # Standard deviations above the expected number of abusive documents.
@@ -80,11 +79,21 @@ def fit_weights(row: np.ndarray, feature: np.ndarray, grade: np.ndarray, size: i
     return state[:size], state[size:]
 
 
+def by_amount(abusive: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Grades for texts that are only labelled abusive (1) or not (0).
+
+    ``found`` counts the features of abuse in each text; abusive texts with
+    more than their average get grade 2.
+    """
+    return abusive + (abusive == 1) * (found > found[abusive == 1].mean())
+
+
 def fit(documents: DataFrame, grades: DataFrame, sample: int = SAMPLE) -> Model:
     """A model fitted to the documents (doc_id, text) that ``grades`` (doc_id, grade: 0, 1, ...) covers.
 
     At most ``sample`` of them are used, chosen by a hash of their id.  Null
-    grades are ignored.  Without any abusive document, the model finds none.
+    grades are ignored.  Grades of 0 and 1 only are refined by how much abuse
+    there is.  Without any abusive document, the model finds none.
     """
     chosen = (grades.where("grade is not null and doc_id is not null").select("doc_id", F.col("grade").cast("int").alias("grade"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample))
@@ -104,7 +113,7 @@ def fit(documents: DataFrame, grades: DataFrame, sample: int = SAMPLE) -> Model:
     spread_out = saved(texts.mapInPandas(spread, "row long, grade int, feature string"), "features")
     beyond = (F.col("abusive") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
     strong = (spread_out.groupBy("feature").agg(F.count("*").alias("n"), F.count_if(F.col("grade") > 0).alias("abusive"))
-              .where(beyond >= EVIDENCE).orderBy(beyond.desc(), "feature").limit(FEATURES).select("feature"))
+              .where(beyond >= EVIDENCE).select("feature"))
     names = sorted(r.feature for r in strong.collect())
     if not names:
         return Model()
@@ -112,7 +121,10 @@ def fit(documents: DataFrame, grades: DataFrame, sample: int = SAMPLE) -> Model:
     pairs = spread_out.join(F.broadcast(numbered), "feature").select("row", "number").toArrow()
     docs = texts.select("row", "grade").orderBy("row").toArrow()
     place = np.searchsorted(docs["row"].to_numpy(), pairs["row"].to_numpy())
-    weights, thresholds = fit_weights(place, pairs["number"].to_numpy(), docs["grade"].to_numpy(), len(names))
+    grade = docs["grade"].to_numpy()
+    if top == 1:
+        grade = by_amount(grade, np.bincount(place, minlength=len(grade)))
+    weights, thresholds = fit_weights(place, pairs["number"].to_numpy(), grade, len(names))
     return Model({n: float(w) for n, w in zip(names, weights)}, thresholds)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import saved
@@ -57,27 +57,34 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def judged(pages: DataFrame, rules: list[Rule], otherwise: str = "allow") -> DataFrame:
+def rule_table(spark: SparkSession, rules: list[Rule]) -> DataFrame:
+    """Rules as a table (rule, action, pattern, tokens, rank)."""
+    return spark.createDataFrame([(r.name, r.action, r.pattern, list(r.tokens), r.rank) for r in rules],
+                                 "rule string, action string, pattern string, tokens array<string>, rank int")
+
+
+def judged(pages: DataFrame, rules: DataFrame | list[Rule], otherwise: str = "allow") -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``rank`` and ``verdict`` to pages (url, ...).
 
+    Rules come as a list or as a table like that of ``rule_table``, which may
+    be of any size.
+
     Each different address is judged once, however often it occurs.  Where no
     rule fits, as for null and empty addresses, ``rule`` and ``rank`` are null
     and the verdict is ``otherwise``.  All rows and other columns are kept;
     columns of these names are replaced.
     """
-    spark = pages.sparkSession
     address = F.concat(host_of(F.col("url")), path_of(F.col("url")))
     tokens = F.array_distinct(F.split(F.lower(address), "[^a-z0-9]+"))
     urls = pages.select("url").where("url is not null").distinct().select("url", address.alias("address"), F.explode(tokens).alias("token"))
-    listed = spark.createDataFrame([(r.name, r.action, r.pattern, list(r.tokens), r.rank) for r in rules],
-                                   "rule string, action string, pattern string, tokens array<string>, rank int")
+    listed = rules if isinstance(rules, DataFrame) else rule_table(pages.sparkSession, rules)
     filed = saved(listed.withColumn("token", F.explode("tokens")).drop("tokens"), "rules")
     held = urls.join(filed.select("token").distinct(), "token").groupBy("token").agg(F.count("*").alias("n"))
     rarest = F.min_by(F.struct("token", "action", "pattern", "rank"), F.struct(F.coalesce("n", F.lit(0)), "token"))
     index = saved(filed.join(held, "token", "left").groupBy("rule").agg(rarest.alias("x")).select("rule", "x.*"), "rules")
     best = (urls.join(index, "token").where(F.expr("address rlike pattern")).groupBy("url")
-            .agg(F.max(F.struct("rank", F.length("rule").alias("length"), "rule", "action")).alias("best")))
+            .agg(F.max(F.struct("rank", F.length("rule").alias("length"), "rule", "action")).alias("_best")))
     columns = [c for c in pages.columns if c not in ("host", "path", "rule", "rank", "verdict")]
     return (pages.select(*columns).join(best, "url", "left")
-            .select(*columns, host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "best.rule", "best.rank",
-                    F.coalesce("best.action", F.lit(otherwise)).alias("verdict")))
+            .select(*columns, host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "_best.rule", "_best.rank",
+                    F.coalesce("_best.action", F.lit(otherwise)).alias("verdict")))

@@ -30,6 +30,15 @@ def test_lines_go_if_an_earlier_one_is_within_one_word(spark):
         assert found[doc_id].text == kept
 
 
+def test_running_totals_of_long_lines(spark, monkeypatch):
+    monkeypatch.setattr(lines, "STRETCH", 7)
+    numbers = np.random.default_rng(2).integers(-2**63, 2**63, 40)
+    for size in (0, 1, 7, 8, 14, 40):
+        table = spark.createDataFrame([([int(x) for x in numbers[:size]],)], "x array<long>")
+        expected = [int(np.bitwise_xor.reduce(numbers[:i])) if i else 0 for i in range(size)]
+        assert table.select(lines._before(F.col("x")).alias("x")).first().x == expected
+
+
 def test_short_lines_go_only_if_they_are_equal(spark):
     texts = ["All rights reserved\n\nOne", "Two\n \t\r\n\nAll rights reserved", "No rights reserved\n \t\r\nTwo\nTwo"]
     found = lines.without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
@@ -38,8 +47,9 @@ def test_short_lines_go_only_if_they_are_equal(spark):
 
 
 def test_line_removal_takes_odd_rows(spark):
-    odd = odd_documents(spark).withColumn("removed_lines", F.lit("mine"))
+    odd = odd_documents(spark).withColumns({c: F.lit("mine") for c in ("id", "digest", "removed_lines")})
     found = lines.without_repeated_lines(odd)
+    assert {(r.id, r.digest) for r in found.collect()} == {("mine", "mine")}
     assert found.count() == odd.count() and found.columns == odd.columns
     assert lines.without_repeated_lines(odd.limit(0)).count() == 0
 
