@@ -69,14 +69,18 @@ def encode(text: str, encoder: tiktoken.Encoding, known: dict[str, bytes]) -> by
     return b"".join(out)
 
 
-def cut_documents(documents: DataFrame, ranks_file: str, capacity: int = CAPACITY, end: int = END) -> DataFrame:
+def cut_documents(documents: DataFrame, ranks_file: str, capacity: int = CAPACITY, end: int = END, narrow: bool = False) -> DataFrame:
     """Pieces (doc_id, piece, start, length, tokens) of the documents (doc_id, text).
 
     A document is its token ids and then ``end``.  Only a longer one is cut,
     into pieces of ``capacity`` tokens of which the first may be shorter.
     Null text counts as empty and gives one token.  ``tokens`` holds unsigned
-    32-bit integers, little-endian.
+    32-bit integers, little-endian, or with ``narrow`` 16-bit ones, which take
+    half the room and suffice for ids below 65,536.  Every row gives its own
+    pieces, repeated ones too; other columns are left out.
     """
+    width = 2 if narrow else 4
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known = _encoder(ranks_file), {}
         last = np.array([end], dtype="<u4").tobytes()
@@ -85,8 +89,9 @@ def cut_documents(documents: DataFrame, ranks_file: str, capacity: int = CAPACIT
             for at, text in enumerate(batch["text"]):
                 ids = encode(text.as_py() or "", encoder, known) + last
                 total = len(ids) // 4
+                ids = np.frombuffer(ids, "<u4").astype("<u2").tobytes() if narrow else ids
                 cuts = [0, *range(total % capacity or capacity, total, capacity), total]
-                rows += [(at, i, a, b - a, ids[4 * a:4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                rows += [(at, i, a, b - a, ids[width * a:width * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             at, *rest = zip(*rows) if rows else [()] * 5
             types = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays(
@@ -210,11 +215,12 @@ def plan(counts: np.ndarray, capacity: int = CAPACITY, groups: int = GROUPS) ->
     return pd.DataFrame(runs, columns=["length", "first", "count", "sequence", "each", "offset"])
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS, narrow: bool = False) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces (doc_id, piece, length, ...), each at most ``capacity`` long.
 
     Sequences are filled without gaps from offset 0.  Every row gets a place,
     repeated ones too; other columns are kept.  An empty table stays empty.
+    With ``narrow``, ``tokens`` comes in 16-bit and leaves in 32-bit integers.
     """
     pieces = saved(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()), "pieces")
     counts = np.zeros(capacity + 1, dtype=np.int64)
@@ -234,8 +240,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS) -> D
             run = np.searchsorted(at, before[length] + nth, side="right") - 1
             i, each = nth - table["first"][run], table["each"][run]
             places = [table["sequence"][run] + i // each, table["offset"][run] + i % each * length]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, places)],
-                                             [*batch.schema.names[:-1], "sequence_id", "offset"])
+            columns = dict(zip(batch.schema.names[:-1], batch.columns))
+            if narrow:
+                columns["tokens"] = pa.array([np.frombuffer(t.as_py(), "<u2").astype("<u4").tobytes() for t in columns["tokens"]], pa.binary())
+            yield pa.RecordBatch.from_arrays([*columns.values(), *map(pa.array, places)], [*columns, "sequence_id", "offset"])
 
     numbered = with_start(pieces, "length", F.lit(1), ["_row"], "_nth").drop("_row")
     numbered = numbered.select(*(c for c in pieces.columns if c != "_row"), "_nth")

@@ -27,6 +27,18 @@ def test_severity_separates_held_out_texts(spark):
     assert (np.diff(model.thresholds) >= 0).all()
 
 
+def test_severity_grows_with_the_amount_of_abuse(spark):
+    # The insults are made up for the test; labels only tell whether there are any.
+    pick, insults = random.Random(4), [f"blorg{x}" for x in "abcdefgh"]
+    amount = [pick.choice((0, 0, 1, 6)) for _ in range(600)]
+    texts = [" ".join([t, *pick.sample(insults, n)]) for t, n in zip(invented_texts(600, 8), amount)]
+    labels = spark.createDataFrame([(i, int(n > 0)) for i, n in enumerate(amount) if i % 2], "doc_id long, grade int")
+    table = documents(spark, texts)
+    found = toxicity.with_severity(table, toxicity.fit(table, labels)).where("doc_id % 2 = 0").collect()
+    mean = [np.mean([r.severity for r in found if amount[r.doc_id] == n]) for n in (0, 1, 6)]
+    assert mean[0] < 0.2 < 0.7 < mean[1] < mean[2] - 0.3
+
+
 def test_toxicity_without_labels_rejects_nothing(spark):
     odd = odd_documents(spark).withColumn("toxic", F.lit(1))
     model = toxicity.fit(odd, spark.createDataFrame([], "doc_id long, grade int"))
@@ -40,6 +52,16 @@ def test_targets_stop_at_three_times_the_size(spark):
     assert found == pytest.approx({100: 300.0, 1000: 1700 * 2 / 3, 900: 1700 / 3, 0: 0.0})
 
 
+def test_small_sources_meet_their_targets_too(spark):
+    texts = invented_texts(180, 3, 150)
+    table = documents(spark, texts).withColumn("source", F.format_string("s%02d", F.col("doc_id") % 60))
+    rows = mixing.saved(mixing.sized(table), "sized")
+    sources = mixing.ranked_sources(rows)
+    words = F.sum((F.col("to") - F.col("from")) * F.col("times")).alias("taken")
+    found = mixing.mix(rows, sources).join(rows, "row").groupBy("source").agg(words).join(sources, "source").collect()
+    assert len(found) == 60 and all(abs(r.taken - r.target) <= 1 + r.source_size / 50 for r in found)
+
+
 def test_permutation_reaches_every_index_once():
     for size in (1, 2, 3, 17, 1000):
         assert sorted(mixing.permuted(np.arange(size), size, 42)) == list(range(size))
@@ -63,7 +85,9 @@ def test_mixed_texts_are_parts_of_their_documents(spark):
         assert r.text in texts[r.doc_id] and r.n_chars == len(r.text)
     assert mixing.mixed_texts("a  b c", [(0, 2, 1), (2, 3, 2)]) == ["a  b c", "c"]
     odd = odd_documents(spark).withColumn("size", F.lit(1))
-    assert mixing.mixed_documents(odd).count() > 0 and mixing.mixed_documents(odd.limit(0)).count() == 0
+    mixed = mixing.mixed_documents(odd)
+    assert mixed.columns == odd.columns and {r["size"] for r in mixed.collect()} == {1}
+    assert mixing.mixed_documents(odd.limit(0)).count() == 0
 
 
 def test_each_shard_holds_the_blocks_drawn_for_it(spark, monkeypatch):
@@ -83,7 +107,11 @@ def test_each_shard_holds_the_blocks_drawn_for_it(spark, monkeypatch):
 def test_tokens_and_places_survive_a_round_trip(spark):
     texts = [*invented_texts(80, 1, 900), "  two  spaces\n\n  x \t", "it's 'quoted' <|endoftext|> ünï 𝔘", "nul \0 here", "word " * 9000, "", None]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found = packing.pack(packing.cut_documents(documents(spark, texts), packing.ranks_path())).toPandas()
+    table = documents(spark, texts)
+    found = packing.pack(packing.cut_documents(table, packing.ranks_path())).toPandas()
+    narrow = packing.pack(packing.cut_documents(table, packing.ranks_path(), narrow=True), narrow=True).toPandas()
+    key = ["doc_id", "piece", "length", "tokens"]
+    assert narrow.sort_values(key[:2])[key].to_numpy().tolist() == found.sort_values(key[:2])[key].to_numpy().tolist()
     for doc_id, pieces in found.sort_values("start").groupby("doc_id"):
         ids = tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids + [0]
         assert np.frombuffer(b"".join(pieces["tokens"]), "<u4").tolist() == ids
@@ -112,7 +140,7 @@ def test_vector_search_finds_most_true_neighbours(spark):
     vectors[100:140] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(5000, None), (5050, [0.0] * 32), (5100, [None] + [1.0] * 31), (5150, [float("nan")] * 32), (5200, [1.0, 2.0]), (None, [1.0] * 32)]
-    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
+    table = spark.createDataFrame(rows + rows[100:110] + odd, "vec_id long, embedding array<float>")
     found = neighbours.nearest(table, F.col("vec_id") % 50 == 0).toPandas()
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     hits = 0
