@@ -20,7 +20,16 @@ from starmart.schemas import DECLARED_COLUMNS, TABLES, ddl
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, database: str):
+    """Staging and mart tables of one database.
+
+    With ``buckets``, the staging tables of orders and their lines are laid out
+    by order_id in so many buckets, so that the fact is built without moving
+    rows between machines.  That suits large tables of orders that all have
+    few lines: a bucket is read by one task.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str, buckets: int = 0):
+        self.buckets = buckets
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
@@ -38,7 +47,11 @@ class Warehouse:
         """Create the typed staging tables ``stg_<table>``; existing tables are left as they are."""
         self.create_database()
         for t in tables:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified('stg_' + t)} ({ddl(t)}) USING parquet")
+            layout = f" CLUSTERED BY (order_id) INTO {self.buckets} BUCKETS" if self._bucketed(t) else ""
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified('stg_' + t)} ({ddl(t)}) USING parquet{layout}")
+
+    def _bucketed(self, table: str) -> bool:
+        return self.buckets > 0 and table in ("orders", "order_details")
 
     def staging_columns(self, table: str) -> list[tuple[str, str]]:
         """(position, column, type) listing of a staging table as created."""
@@ -48,6 +61,9 @@ class Warehouse:
     def truncate_and_load(self, df: DataFrame, table: str) -> None:
         """Replace the rows of ``stg_<table>`` with ``df`` (columns in declared order)."""
         cols = [n for n, _, _ in DECLARED_COLUMNS[table]]
+        if self._bucketed(table):
+            # One task then writes each bucket, as one file.
+            df = df.repartition(self.buckets, "order_id")
         df.select(*cols).write.insertInto(self.qualified(f"stg_{table}"), overwrite=True)
 
     def replace_table(self, df: DataFrame, name: str) -> str:
@@ -78,6 +94,8 @@ class Warehouse:
 
     def point_staging_to(self, table: str, path: str) -> None:
         """Let ``stg_<table>`` hold the rows of the version at ``path``."""
+        if self._bucketed(table):
+            return self.truncate_and_load(self.spark.read.parquet(path), table)
         self.spark.sql(f"ALTER TABLE {self.qualified('stg_' + table)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.qualified(f"stg_{table}"))
 

@@ -176,3 +176,21 @@ def test_a_mart_that_keeps_all_sales_loses_none_in_joins(spark, odd, work_dir):
     assert joined.count() == staging["order_details"].count()
     unknown = star["dim_customers"].where("company_name = 'unknown'")
     assert unknown.join(staging["customers"], "customer_id").isEmpty() and not unknown.isEmpty()
+
+
+def test_the_fact_is_built_from_buckets_without_a_shuffle(spark, sf0001, work_dir):
+    wh = Warehouse(spark, work_dir, f"buckets_{uuid.uuid4().hex[:8]}", buckets=4)
+    refresh.load_sources_into(wh, sf0001, f"{work_dir}/stage")
+    orders, lines = (read_source(spark, sf0001, t) for t in ("orders", "order_details"))
+    expected, limit = _multiset(M.fact_sales(lines, orders)), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        fact = M.fact_sales(wh.table("stg_order_details"), wh.table("stg_orders"))
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert _multiset(fact) == expected
+        # A new version of a staging table is put into buckets as well.
+        wh.point_staging_to("order_details", wh.write_version(lines.where("order_id % 2 = 0"), "even"))
+        assert wh.table("stg_order_details").count() == lines.where("order_id % 2 = 0").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
