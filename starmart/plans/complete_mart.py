@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.revenue import line_revenue
@@ -34,7 +34,7 @@ def every_sale(order_details: DataFrame, orders: DataFrame) -> DataFrame:
     return order_details.join(heads, "order_id", "left").select(*M.FACT_COLUMNS)
 
 
-def key_for_null(column: str, kind: str) -> F.Column:
+def key_for_null(column: str, kind: str) -> Column:
     """An aggregate over all known values of a key: one that none of them has."""
     if kind == "string":
         return F.concat(F.lit(UNKNOWN), F.repeat(F.lit("?"), F.greatest(F.max(F.length(column)) - len(UNKNOWN) + 1, F.lit(0))))

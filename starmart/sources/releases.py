@@ -16,7 +16,6 @@ import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.session import run_concurrently
 from starmart.sources.warehouse import Warehouse
