@@ -2,8 +2,8 @@
 
 Order lines that would break a report, because their order or one of their
 dimension rows is missing, go to a quarantine with the key that failed.  The
-mart is validated as new table versions; readers see them only once all
-checks have passed.
+mart is validated before it is published; readers then change to all of its
+tables at once.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from starmart.operators import quality as Q
 from starmart.plans.refresh import foreign_key_checks, gate, total_checks
 from starmart.schemas import TABLES
 from starmart.session import run_concurrently, run_dir
+from starmart.sources.releases import Releases
 from starmart.sources.tables import read_source
 from starmart.sources.warehouse import Warehouse
 
@@ -65,12 +66,14 @@ def judged_lines(order_details: DataFrame, orders: DataFrame, dimensions: dict[s
     return lines.select(*M.FACT_COLUMNS, F.coalesce(*failed, no_date, F.lit(PUBLISHED)).alias("outcome"))
 
 
-def publish_into(wh: Warehouse, staging: dict[str, DataFrame]) -> DataFrame:
-    """Build, validate and publish the mart in ``wh``; return lines and revenue per outcome.
+def publish_into(releases: Releases, staging: dict[str, DataFrame], release: str) -> DataFrame:
+    """Build and validate the mart and publish it as ``release``; return lines and revenue per outcome.
 
-    Raises ``MartValidationError`` after writing the report if a check fails;
-    all published tables then stay as they were.
+    Raises ``MartValidationError`` after writing the report if a check fails.
+    Readers then stay with the release that they had, as they do if the run
+    stops at any other point.
     """
+    wh = releases.wh
     read = wh.spark.read.parquet
     dimensions = trusted_dimensions(staging)
     paths = dict(zip(dimensions, run_concurrently(
@@ -87,14 +90,16 @@ def publish_into(wh: Warehouse, staging: dict[str, DataFrame]) -> DataFrame:
     wh.replace_table(report, "validation_report")
     written = wh.table("validation_report")
     gate(written.collect(), written)
-    for name, path in paths.items():
-        wh.point_to(name, path)
+    releases.publish(release, paths)
     return judged.groupBy("outcome").agg(F.count(F.lit(1)).alias("lines"), revenue_sum().alias("revenue"))
 
 
 def publish_trusted_mart(spark: SparkSession, source_dir: str, work_dir: str | None = None,
-                         database: str | None = None) -> DataFrame:
-    """Publish the lines whose keys all resolve, quarantine the others, and count both by outcome."""
+                         database: str | None = None, release: str | None = None) -> DataFrame:
+    """Publish the lines whose keys all resolve, quarantine the others, and count both by outcome.
+
+    Without a name, the release gets one of its own.
+    """
     work_dir = work_dir or run_dir(spark, "publish")
     wh = Warehouse(spark, f"{work_dir}/warehouse", database or f"starmart_{uuid.uuid4().hex[:10]}")
-    return publish_into(wh, {t: read_source(spark, source_dir, t) for t in TABLES})
+    return publish_into(Releases(wh), {t: read_source(spark, source_dir, t) for t in TABLES}, release or uuid.uuid4().hex)
