@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schemas import DECLARED_COLUMNS, TABLES, ddl
+from starmart.session import delete_folder
 
 
 class Warehouse:
@@ -84,8 +85,7 @@ class Warehouse:
         if path not in self._written:
             return False
         self._written.remove(path)
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        return delete_folder(self.spark, path)
 
     def point_to(self, name: str, path: str) -> None:
         """Let readers of ``name`` see the version at ``path``."""
