@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import day_name, is_weekend
 from starmart.functions.revenue import gross_revenue, line_revenue
 from starmart.operators.mart import dim_employees, dim_products
+from starmart.session import ensure_checkpoint_dir
 
 
 def _zero(c: Column) -> Column:
@@ -540,8 +541,10 @@ def products_bought_together(order_details: DataFrame, orders: DataFrame, most:
     gives more pairs than the catalogue has.  Pairs are counted before they
     are shuffled, and only the best of each product reach the ranking.
     """
+    ensure_checkpoint_dir(order_details.sparkSession)
+    # Saved, because both sides of the pairs and the totals would otherwise each read all lines.
     held = (order_details.where("product_id is not null").select("order_id", "product_id").distinct()
-            .join(orders.select("order_id"), "order_id", "left_semi"))
+            .join(orders.select("order_id"), "order_id", "left_semi")).checkpoint()
     other = held.select("order_id", F.col("product_id").alias("companion_id"))
     pairs = (held.join(other, "order_id").where("product_id < companion_id")
              .groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("orders_together")))

@@ -248,7 +248,7 @@ def validate_mart_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repair_double_load(spark: SparkSession, source_dir: str, work_dir: str | None = None,
                        fail: bool = True) -> DataFrame:
-    """Collapse exact copies in staged orders, rebuild the fact and validate again.
+    """Replace staged orders by their distinct rows, rebuild the fact and validate again.
 
     Adds a 'fact_lines' check: fact rows after the repair against the staged
     lines whose order exists, which differ only if an order is still repeated.
@@ -256,9 +256,10 @@ def repair_double_load(spark: SparkSession, source_dir: str, work_dir: str | Non
     ensure_checkpoint_dir(spark)
     work_dir = work_dir or run_dir(spark, "repair")
     wh = Warehouse(spark, f"{work_dir}/warehouse", f"starmart_{uuid.uuid4().hex[:10]}")
+    wh.create_staging_tables(["orders"])
     # The repaired rows become a new version, so a stop midway leaves the orders as they were.
-    wh.replace_table(Q.deduplicate(read_source(spark, source_dir, "orders")), "repaired_orders")
-    orders, lines = wh.table("repaired_orders"), read_source(spark, source_dir, "order_details")
+    wh.point_staging_to("orders", wh.write_version(Q.deduplicate(read_source(spark, source_dir, "orders")), "stg_orders"))
+    orders, lines = wh.table("stg_orders"), read_source(spark, source_dir, "order_details")
     wh.replace_table(M.fact_sales(lines, orders), "fact_sales")
     wh.replace_table(
         M.dim_products(read_source(spark, source_dir, "products"), read_source(spark, source_dir, "categories")),
