@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import run_dir
+from starmart.session import saved
 
 # Words are maximal runs of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -22,16 +22,6 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once as Parquet to the shared work folder and read back.
-
-    Later steps read the files, so a lost executor costs no recomputation.
-    """
-    path = f"{run_dir(df.sparkSession, job)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def beside(documents: DataFrame, operator: Callable[[DataFrame], DataFrame], *added: str) -> DataFrame:
     """``operator`` applied to the usual columns of documents; all others come back as they were, whatever their names.
 

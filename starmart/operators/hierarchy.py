@@ -4,10 +4,10 @@ Following ``reports_to`` one step per round would take as many rounds as the
 longest chain.  Pointer doubling lets every employee jump to the node its
 current target jumps to, so after ``k`` rounds each pointer spans ``2**k``
 steps and any chain resolves in about ``log2(n)`` rounds.  Each round is a
-join of the employee table with itself; the state is checkpointed between
-rounds to keep the plan short.  Chains that revisit an employee never reach
-an end and are reported as cycles once a pointer has spanned more steps than
-there are employees.
+join of the employee table with itself.  The state is written between rounds,
+which keeps the plan short and tells the planner the real size of the next
+join.  A round that resolves nobody is the last one: chains of every smaller
+depth would exist below a deeper one.  Who is left then reports into a loop.
 
 The team roll-up uses the same doubling on subtree sums: in round ``k`` a
 node adds the partial sums of the nodes ``2**k`` steps below it, so every
@@ -22,11 +22,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import ensure_checkpoint_dir
+from starmart.session import saved
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return saved(df, "hierarchy")
 
 
 def _edges(employees: DataFrame) -> DataFrame:
@@ -40,10 +40,7 @@ def _edges(employees: DataFrame) -> DataFrame:
 
 def resolve_chains(employees: DataFrame) -> DataFrame:
     """employee_id, top_id, depth, status ('ok', 'missing_manager' or 'cycle')."""
-    spark = employees.sparkSession
-    ensure_checkpoint_dir(spark)
     edges = _edges(employees)
-    n = edges.count()
     state = _checkpoint(edges.select(
         "id",
         F.when(F.col("mgr_exists"), F.col("mgr")).alias("jump"),
@@ -53,8 +50,8 @@ def resolve_chains(employees: DataFrame) -> DataFrame:
         F.when(~F.col("mgr_exists"), F.lit(0)).alias("depth"),
         F.when(F.col("mgr").isNull(), F.lit("ok")).when(~F.col("mgr_exists"), F.lit("missing_manager")).alias("status"),
     ))
-    span = 1
-    while span < 2 * max(n, 1) and state.where(~F.col("done")).limit(1).count() > 0:
+    before, left = None, state.where(~F.col("done")).count()
+    while left and left != before:
         t = state.select(*[F.col(c).alias(f"t_{c}") for c in state.columns])
         nxt = state.join(t, F.col("jump") == F.col("t_id"), "left")
         resolved = (~F.col("done")) & F.col("t_done")
@@ -67,7 +64,7 @@ def resolve_chains(employees: DataFrame) -> DataFrame:
             F.when(resolved, F.col("dist") + F.col("t_depth")).otherwise(F.col("depth")).alias("depth"),
             F.when(resolved, F.col("t_status")).otherwise(F.col("status")).alias("status"),
         ))
-        span *= 2
+        before, left = left, state.where(~F.col("done")).count()
     return state.select(
         F.col("id").alias("employee_id"),
         F.when(F.col("done"), F.col("top")).alias("top_id"),
@@ -97,8 +94,9 @@ def _subtree_sums(nodes: DataFrame) -> DataFrame:
     return state.select("id", F.col("s").alias("team_revenue"), F.col("c").alias("team_size"))
 
 
-def _loop_components(cyclic: DataFrame, n: int) -> DataFrame:
+def _loop_components(cyclic: DataFrame) -> DataFrame:
     """For employees whose chain loops: id, comp (smallest id on its loop), on_loop."""
+    n = cyclic.count()
     state = _checkpoint(cyclic.select("id", F.col("mgr").alias("jump"), F.col("id").alias("low")))
     span = 1
     while span < 2 * max(n, 1):
@@ -107,7 +105,7 @@ def _loop_components(cyclic: DataFrame, n: int) -> DataFrame:
             "id", F.col("tjump").alias("jump"), F.least("low", "tlow").alias("low")
         ))
         span *= 2
-    # After the pointers span every employee, each one points at a loop member and
+    # After the pointers span all of these employees, each one points at a loop member and
     # every loop member is pointed at; a loop member's ``low`` is its loop's smallest id.
     on_loop = state.select(F.col("jump").alias("loop_id")).distinct()
     loop_low = state.select(F.col("id").alias("lid"), F.col("low").alias("comp"))
@@ -123,17 +121,15 @@ def team_rollup(employees: DataFrame, own_revenue: DataFrame) -> DataFrame:
 
     ``own_revenue`` has (employee_id, own_revenue) for employees with sales.
     """
-    ensure_checkpoint_dir(employees.sparkSession)
     edges = _edges(employees)
     chains = resolve_chains(employees)
-    n = edges.count()
     nodes = _checkpoint(
         edges.join(chains.select(F.col("employee_id").alias("id"), "status"), "id")
         .join(own_revenue.select(F.col("employee_id").alias("id"), F.col("own_revenue").alias("own")), "id", "left")
         .withColumn("own", F.coalesce(F.col("own"), F.lit(0.0)))
     )
     cyclic = nodes.where(F.col("status") == "cycle")
-    comps = _loop_components(cyclic, n)
+    comps = _checkpoint(_loop_components(cyclic))
     loop_members = comps.where(F.col("on_loop")).select(F.col("id").alias("loop_member"))
     # Tree edges: a chain that ends (or leads into a loop) points at its manager,
     # except that loop members are roots of the trees hanging off them.

@@ -64,6 +64,12 @@ def test_team_rollup_matches_brute_force(spark, employees):
         assert got[e] == (float(e), float(sum(team)), len(team)), e
 
 
+def test_the_expected_size_does_not_grow_with_every_round(employees, capsys):
+    resolve_chains(employees).explain(mode="cost")
+    plan = capsys.readouterr().out
+    assert "sizeInBytes" in plan and "EiB" not in plan and "E+" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_hierarchy_on_tables(spark, folder):
     import os
