@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,11 +35,7 @@ from starmart.llm.tables import saved, with_start
 CAPACITY = 2048
 END = 0
 GROUPS = 48
-# Different words whose tokens a worker keeps at hand.
-KNOWN_WORDS = 400_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Next to white space or a null character, a space may not begin a token of its own.
-WIDE_SPACE = re.compile(r"\s\s|\0")
 PIECES = "doc_id long, piece int, start long, length long, tokens binary"
 
 
@@ -50,25 +45,6 @@ def _encoder(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
 
-def encode(text: str, encoder: tiktoken.Encoding, known: dict[str, bytes]) -> bytes:
-    """The token ids of a text as little-endian unsigned 32-bit integers.
-
-    No token reaches over the start of a single space, so words are encoded
-    one by one and remembered in ``known``.  A text with longer white space
-    is encoded in one go.
-    """
-    parts = [text] if WIDE_SPACE.search(text) else text.replace(" ", "\0 ").split("\0")
-    out = []
-    for part in parts:
-        ids = known.get(part)
-        if ids is None:
-            ids = np.array(encoder.encode(part, allowed_special="all"), dtype="<u4").tobytes()
-            if len(known) < KNOWN_WORDS and len(part) < 40:
-                known[part] = ids
-        out.append(ids)
-    return b"".join(out)
-
-
 def cut_documents(documents: DataFrame, ranks_file: str, capacity: int = CAPACITY, end: int = END, narrow: bool = False) -> DataFrame:
     """Pieces (doc_id, piece, start, length, tokens) of the documents (doc_id, text).
 
@@ -82,12 +58,13 @@ def cut_documents(documents: DataFrame, ranks_file: str, capacity: int = CAPACIT
     width = 2 if narrow else 4
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = _encoder(ranks_file), {}
+        encoder = _encoder(ranks_file)
         last = np.array([end], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
             for at, text in enumerate(batch["text"]):
-                ids = encode(text.as_py() or "", encoder, known) + last
+                # A whole text at once: word by word, rare words cost more than remembering frequent ones saves.
+                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4", copy=False).tobytes() + last
                 total = len(ids) // 4
                 ids = np.frombuffer(ids, "<u4").astype("<u2").tobytes() if narrow else ids
                 cuts = [0, *range(total % capacity or capacity, total, capacity), total]
