@@ -1,8 +1,13 @@
 """Differences between two states of a table, as multisets of rows.
 
-Tables are compared by a digest of each row, so that pictures and long texts
-are not shuffled.  The first column of a table is its key; it need not be
-unique, because all rows of a changed key are exchanged together.
+Tables are compared by their keys and a 64-bit digest of each row, so that
+pictures and long texts are not shuffled.  The first column of a table is its
+key; it need not be unique, because all rows of a changed key are exchanged
+together.
+
+Rows are looked up among keys in two steps, as both may be too many for one
+machine.  Marks of bounded size, which every machine gets, tell most of the
+other rows apart where they lie; only the rest is shuffled for the exact join.
 """
 
 from __future__ import annotations
@@ -10,6 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import saved
+
+# Marks are bits, kept in rows of 64: at most a million rows.
+MARKS = 1 << 26
+
 
 def row_text(df: DataFrame) -> Column:
     """A whole row as JSON, in which null and empty text differ."""
@@ -21,25 +31,58 @@ def blank_to_null(df: DataFrame) -> DataFrame:
     return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if kind == "string" else F.col(c) for c, kind in df.dtypes])
 
 
+def _digests(df: DataFrame) -> DataFrame:
+    return df.select(F.col(df.columns[0]).alias("key"), F.xxhash64(row_text(df)).alias("digest"))
+
+
 def unequal_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each different row that both states do not hold equally often: key, digest, ``before`` and ``after``."""
-    def side(df: DataFrame, is_after: int) -> DataFrame:
-        return df.select(F.col(df.columns[0]).alias("key"), F.sha2(row_text(df), 256).alias("digest"), F.lit(is_after).alias("is_after"))
-
-    counts = side(before, 0).unionByName(side(after, 1)).groupBy("key", "digest").agg(
+    both = _digests(before).withColumn("is_after", F.lit(0)).unionByName(_digests(after).withColumn("is_after", F.lit(1)))
+    counts = both.groupBy("key", "digest").agg(
         F.count_if(F.col("is_after") == 0).alias("before"), F.count_if(F.col("is_after") == 1).alias("after"))
     return counts.where(F.col("before") != F.col("after"))
 
 
+def unequal_keys(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each key (key) whose rows differ between both states.
+
+    Digests are added up for each key, in two halves that cannot overflow, so
+    rows of one key that lie together are shuffled as one.
+    """
+    def side(df: DataFrame, sign: int) -> DataFrame:
+        high, low = F.shiftright("digest", 32), F.col("digest").bitwiseAND(F.lit(0xFFFFFFFF))
+        return _digests(df).select("key", (high * sign).alias("high"), (low * sign).alias("low"))
+
+    sums = side(before, -1).unionByName(side(after, 1)).groupBy("key").agg(*(F.sum(c).alias(c) for c in ("high", "low")))
+    return sums.where("high != 0 or low != 0").select("key")
+
+
 def unequal_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows of ``unequal_counts`` with their ``record`` as JSON."""
-    texts = before.unionByName(after).select(row_text(before).alias("record")).withColumn("digest", F.sha2("record", 256))
-    return texts.join(unequal_counts(before, after), "digest").dropDuplicates(["digest"]).drop("digest")
+    found = saved(unequal_counts(before, after), "unequal-rows")
+    rows = before.unionByName(after)
+    texts = rows.select(F.col(rows.columns[0]).alias("_key"), row_text(rows).alias("record")).withColumn("_digest", F.xxhash64("record"))
+    same = F.col("_key").eqNullSafe(F.col("key")) & (F.col("_digest") == F.col("digest"))
+    return (_marked(texts, "_digest", found.select("digest")).where("_marked").drop("_marked")
+            .join(found, same).dropDuplicates(["key", "digest"]).drop("digest", "_key", "_digest"))
+
+
+def _marked(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Add ``_marked``: true if ``column`` is among the only column of ``keys``, and for few other rows."""
+    slot = lambda name: F.pmod(F.xxhash64(name), F.lit(MARKS))
+    marks = keys.select(slot(keys.columns[0]).alias("_slot")).groupBy(F.shiftright("_slot", 6).alias("_row")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(_slot % 64 as int)))").alias("_bits"))
+    marked = F.expr("coalesce(shiftright(_bits, cast(_slot % 64 as int)) & 1L, 0L) = 1L")
+    return (df.withColumn("_slot", slot(column)).join(F.broadcast(marks), F.shiftright("_slot", 6) == F.col("_row"), "left")
+            .select(*df.columns, marked.alias("_marked")))
 
 
 def with_keys(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows of ``df`` whose first column is among ``keys`` (key), or with ``left_anti`` is not; null equals null."""
-    return df.join(keys.select(F.col("key").alias("__key")), F.col(df.columns[0]).eqNullSafe(F.col("__key")), how)
+    marked = _marked(df, df.columns[0], keys.select("key"))
+    maybe = marked.where("_marked").drop("_marked")
+    exact = maybe.join(keys.select(F.col("key").alias("__key")), F.col(df.columns[0]).eqNullSafe(F.col("__key")), how)
+    return exact if how == "left_semi" else marked.where("not _marked").drop("_marked").unionByName(exact)
 
 
 def row_changes(before: DataFrame, after: DataFrame, keys: DataFrame) -> DataFrame:

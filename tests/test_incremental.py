@@ -5,6 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import changes
 from starmart.operators.changes import unequal_rows
 from starmart.operators.figures import changed_figures, failures, figures
 from starmart.plans import incremental, refresh
@@ -138,3 +139,23 @@ def test_unequal_rows_counts_copies_and_tells_null_from_blank(spark):
         (2, '{"id":2,"a":null,"b":"x"}'): (1, 0), (2, '{"id":2,"a":"x","b":null}'): (0, 1),
         (3, '{"id":3,"a":"","b":null}'): (1, 0), (3, '{"id":3,"a":null,"b":null}'): (0, 1),
     }
+
+
+@pytest.mark.parametrize("marks", [64, changes.MARKS])
+def test_rows_are_told_apart_by_marks_before_the_exact_join(spark, monkeypatch, marks):
+    monkeypatch.setattr(changes, "MARKS", marks)
+    rows = spark.range(2000).unionByName(spark.range(0, 2000, 3)).unionByName(spark.createDataFrame([(None,)], "id long"))
+    keys = spark.createDataFrame([(i,) for i in [*range(0, 2000, 10), 5000, None]], "key long")
+    among = lambda r: r.id is None or r.id % 10 == 0
+    ids = lambda found: sorted((r.id is None, r.id) for r in found)
+    assert ids(changes.with_keys(rows, keys).collect()) == ids(r for r in rows.collect() if among(r))
+    assert ids(changes.with_keys(rows, keys, "left_anti").collect()) == ids(r for r in rows.collect() if not among(r))
+    if marks == changes.MARKS > 64:
+        assert changes._marked(rows, "id", keys).where("_marked").count() < 300
+
+
+def test_unequal_keys_see_copies_and_exchanged_values(spark):
+    shape = "id long, a string, b string"
+    before = spark.createDataFrame([(1, "x", None), (1, "x", None), (2, None, "x"), (3, "a", "b"), (3, "c", "d"), (None, None, None)], shape)
+    after = spark.createDataFrame([(1, "x", None), (2, "x", None), (3, "c", "d"), (3, "a", "b"), (4, None, None), (None, None, None)], shape)
+    assert sorted(r.key for r in changes.unequal_keys(before, after).collect()) == [1, 2, 4]
