@@ -66,7 +66,7 @@ def prepare_changes(wh: Warehouse, source: dict[str, DataFrame]) -> Changes:
         return path, spark.read.schema(df.schema).parquet(path)
 
     def find(table: str) -> DataFrame:
-        found = C.unequal_counts(staging[table], C.blank_to_null(source[table])).select("key").distinct()
+        found = C.unequal_keys(staging[table], C.blank_to_null(source[table]))
         return written(found, f"changed_{table}")[1]
 
     keys = dict(zip(TABLES, run_concurrently([lambda t=t: find(t) for t in TABLES], 4)))
@@ -81,7 +81,8 @@ def prepare_changes(wh: Warehouse, source: dict[str, DataFrame]) -> Changes:
     new_staging = dict(zip(changed, run_concurrently(loads, 4)))
     current = staging | {t: df for t, (_, df) in new_staging.items()}
 
-    affected = mart_keys(keys, current["products"])
+    # Written, because each is used several times.
+    affected = {name: written(df, f"affected_{name}")[1] for name, df in mart_keys(keys, current["products"]).items()}
     part = {"customers": "dim_customers", "products": "dim_products", "employees": "dim_employees", "suppliers": "dim_suppliers",
             "shippers": "dim_shippers", "orders": "fact_sales", "order_details": "fact_sales"}
     fresh = M.build_mart(spark, current | {t: C.with_keys(current[t], affected[name]) for t, name in part.items()})
