@@ -534,6 +534,10 @@ def discontinued_product_sales(order_details, orders, products, categories) -> D
     )
 
 
+# Rows (order and product) that one task pairs with each other.
+PAIRED_ROWS = 1_000_000
+
+
 def products_bought_together(order_details: DataFrame, orders: DataFrame, most: int = 5) -> DataFrame:
     """For each product the ``most`` products that share the most orders with it; ties go to the lower id.
 
@@ -545,6 +549,9 @@ def products_bought_together(order_details: DataFrame, orders: DataFrame, most:
     # Saved, because both sides of the pairs and the totals would otherwise each read all lines.
     held = (order_details.where("product_id is not null").select("order_id", "product_id").distinct()
             .join(orders.select("order_id"), "order_id", "left_semi")).checkpoint()
+    # A task pairs and counts so few rows that its counts fit in memory, however many orders there are.
+    parts = max(order_details.sparkSession.sparkContext.defaultParallelism, held.count() // PAIRED_ROWS + 1)
+    held = held.repartition(parts, "order_id")
     other = held.select("order_id", F.col("product_id").alias("companion_id"))
     pairs = (held.join(other, "order_id").where("product_id < companion_id")
              .groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("orders_together")))

@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from starmart.operators import reports as operators
+from starmart.operators.reports import products_bought_together
 from starmart.plans import checks, reports
 from starmart.plans.sql import expected_sql
 from tests.oracle import compare_with_sql
@@ -60,3 +62,14 @@ def test_revenue_is_reconciled_exactly_under_skew(spark, skewed):
             fact += price * quantity * (1 - discount) * copies[order_id]
     cents = lambda total: total.quantize(Decimal("0.01"), ROUND_HALF_UP)
     assert tuple(checks.reconcile_revenue(spark, skewed).first()) == (cents(staged), cents(fact))
+
+
+def test_tasks_that_pair_products_grow_in_number_and_not_in_size(spark, monkeypatch, capsys):
+    lines = spark.createDataFrame([(o, p) for o in range(40) for p in range(o % 4)], "order_id long, product_id long")
+    orders = spark.range(40).withColumnRenamed("id", "order_id")
+    usual = sorted(products_bought_together(lines, orders).collect())
+    monkeypatch.setattr(operators, "PAIRED_ROWS", 5)
+    many = products_bought_together(lines, orders)
+    many.explain()
+    assert "hashpartitioning(order_id#" in (plan := capsys.readouterr().out) and ", 13), REPARTITION_BY_NUM" in plan
+    assert sorted(many.collect()) == usual
