@@ -1,5 +1,6 @@
 """The refresh flow: CSV round trip, strict typed loads, reloads, replaces and the gate."""
 
+import threading
 import uuid
 
 import pytest
@@ -133,6 +134,19 @@ def test_rerun_after_each_kind_of_stop_equals_clean_run(spark, sf0001):
         assert again == clean, step
 
 
+def test_tables_before_the_stop_load_side_by_side(spark, sf0001, work_dir, monkeypatch):
+    both, loaded = threading.Barrier(2, timeout=60), []
+
+    def load(spark, wh, stage_dir, table):
+        both.wait()
+        loaded.append(table)
+
+    monkeypatch.setattr(refresh, "load_table_from_stage", load)
+    with pytest.raises(refresh.RefreshStopped):
+        refresh.full_refresh(spark, sf0001, work_dir, "side_by_side_db", stop_after=f"load:{TABLES[1]}")
+    assert sorted(loaded) == sorted(TABLES[:2])
+
+
 def test_full_refresh_twice_gives_same_tables(spark, sf0001, work_dir):
     refresh.full_refresh(spark, sf0001, work_dir, "twice_db", fail=False)
     wh = Warehouse(spark, f"{work_dir}/warehouse", "twice_db")
