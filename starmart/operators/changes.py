@@ -5,9 +5,11 @@ pictures and long texts are not shuffled.  The first column of a table is its
 key; it need not be unique, because all rows of a changed key are exchanged
 together.
 
-Rows are looked up among keys in two steps, as both may be too many for one
+Rows are looked up among keys in steps, as both may be too many for one
 machine.  Marks of bounded size, which every machine gets, tell most of the
-other rows apart where they lie; only the rest is shuffled for the exact join.
+other rows apart where they lie.  Of the rest only the keys are shuffled, to
+find those that share a mark by chance; marks of these leave few whole rows
+for an exact join.
 """
 
 from __future__ import annotations
@@ -77,18 +79,31 @@ def _marked(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
             .select(*df.columns, marked.alias("_marked")))
 
 
+def near_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``with_keys`` finds and few others, found without a shuffle.
+
+    The others are the same keys for every table, so they cancel out wherever
+    two states are compared that differ in rows of ``keys`` only.
+    """
+    return _marked(df, df.columns[0], keys.select("key")).where("_marked").drop("_marked")
+
+
 def with_keys(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows of ``df`` whose first column is among ``keys`` (key), or with ``left_anti`` is not; null equals null."""
-    marked = _marked(df, df.columns[0], keys.select("key"))
-    maybe = marked.where("_marked").drop("_marked")
-    exact = maybe.join(keys.select(F.col("key").alias("__key")), F.col(df.columns[0]).eqNullSafe(F.col("__key")), how)
-    return exact if how == "left_semi" else marked.where("not _marked").drop("_marked").unionByName(exact)
+    name = df.columns[0]
+    joined = lambda rows, kind: rows.join(keys.select(F.col("key").alias("__key")), F.col(name).eqNullSafe(F.col("__key")), kind)
+    marked = _marked(df, name, keys.select("key"))
+    near = marked.where("_marked").drop("_marked")
+    by_chance = _marked(near, name, joined(near.select(name), "left_anti"))
+    exact = joined(by_chance.where("_marked").drop("_marked"), how)
+    told = by_chance if how == "left_semi" else marked
+    return told.where("not _marked").drop("_marked").unionByName(exact)
 
 
 def row_changes(before: DataFrame, after: DataFrame, keys: DataFrame) -> DataFrame:
     """One row: rows_before, removed, added and rows_after, where only rows of ``keys`` may differ."""
     more = lambda a, b: F.coalesce(F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0))), F.lit(0))
-    moved = unequal_counts(with_keys(before, keys), with_keys(after, keys)).agg(
+    moved = unequal_counts(near_keys(before, keys), near_keys(after, keys)).agg(
         more("before", "after").alias("removed"), more("after", "before").alias("added"))
     rows = lambda df, name: df.agg(F.count(F.lit(1)).alias(name))
     return rows(before, "rows_before").crossJoin(moved).crossJoin(rows(after, "rows_after"))

@@ -49,7 +49,7 @@ class Changes(NamedTuple):
 
     staging: dict[str, str]  # source table: folder
     mart: dict[str, str]  # mart table: folder
-    # The figures (see ``operators.figures``) of the rows that the change removes and adds.
+    # The figures (see ``operators.figures``) of the rows that the change removes and adds; both may count a few rows that stay.
     removed: DataFrame
     added: DataFrame
     report: DataFrame
@@ -85,7 +85,9 @@ def prepare_changes(wh: Warehouse, source: dict[str, DataFrame]) -> Changes:
     affected = {name: written(df, f"affected_{name}")[1] for name, df in mart_keys(keys, current["products"]).items()}
     part = {"customers": "dim_customers", "products": "dim_products", "employees": "dim_employees", "suppliers": "dim_suppliers",
             "shippers": "dim_shippers", "orders": "fact_sales", "order_details": "fact_sales"}
-    fresh = M.build_mart(spark, current | {t: C.with_keys(current[t], affected[name]) for t, name in part.items()})
+    # The fact takes only lines of the orders it is given, so the lines themselves need no exact join.
+    narrowed = {t: (C.near_keys if t == "order_details" else C.with_keys)(current[t], affected[name]) for t, name in part.items()}
+    fresh = M.build_mart(spark, current | narrowed)
     rebuilt = [name for name in affected if not affected[name].isEmpty()]
     builds = [lambda n=n: exchange(n, star[n], fresh[n], affected[n]) for n in rebuilt]
     new_star = dict(zip(rebuilt, run_concurrently(builds, 4)))
@@ -95,7 +97,7 @@ def prepare_changes(wh: Warehouse, source: dict[str, DataFrame]) -> Changes:
     same = {f"stg_{t}": staging[t] for t in TABLES} | star
     report = [(C.row_changes(*changes[name]) if name in changes else C.no_changes(df)).select(F.lit(name).alias("table_name"), "*")
               for name, df in same.items()]
-    of_changes = lambda lines, fact: figures(C.with_keys(lines, keys["order_details"]), C.with_keys(fact, affected["fact_sales"]))
+    of_changes = lambda lines, fact: figures(C.near_keys(lines, keys["order_details"]), C.near_keys(fact, affected["fact_sales"]))
     return Changes(
         {t: path for t, (path, _) in new_staging.items()}, {name: path for name, (path, _) in new_star.items()},
         of_changes(staging["order_details"], star["fact_sales"]),

@@ -154,6 +154,22 @@ def test_rows_are_told_apart_by_marks_before_the_exact_join(spark, monkeypatch,
         assert changes._marked(rows, "id", keys).where("_marked").count() < 300
 
 
+def test_rows_that_share_a_mark_cancel_out(spark, monkeypatch):
+    monkeypatch.setattr(changes, "MARKS", 64)
+    before = spark.range(3000).select("id", F.lit("a").alias("a"))
+    after = before.where("id != 7").unionByName(spark.createDataFrame([(7, "b"), (7, "c"), (5000, "a")], "id long, a string"))
+    keys = spark.createDataFrame([(7,), (5000,)], "key long")
+    near = [{tuple(r) for r in changes.near_keys(df, keys).collect()} for df in (before, after)]
+    assert 50 < len(near[0]) < 1000
+    assert near[0] - near[1] == {(7, "a")} and near[1] - near[0] == {(7, "b"), (7, "c"), (5000, "a")}
+    assert tuple(changes.row_changes(before, after, keys).first()) == (3000, 1, 3, 3002)
+
+
+def test_a_refresh_takes_tables_that_lie_in_no_folder(spark, sf0001, work_dir):
+    lines = read_source(spark, sf0001, "order_details").where("quantity > 10")
+    assert refresh.snapshot(spark, {"order_details": lines}, ["order_details"])["order_details"] is lines
+
+
 def test_unequal_keys_see_copies_and_exchanged_values(spark):
     shape = "id long, a string, b string"
     before = spark.createDataFrame([(1, "x", None), (1, "x", None), (2, None, "x"), (3, "a", "b"), (3, "c", "d"), (None, None, None)], shape)
